@@ -298,3 +298,68 @@ def components(docs):
             for m in members:
                 out.append((m, min(members), len(members)))
     return out
+
+
+def page_health(docs):
+    out = []
+    for d in distinct_pages(docs):
+        ok, lst = items_of(d["payload"])
+        lst_ok = lst is not None
+        lst = lst or []
+        bad_kids = sum(1 for e in lst if isinstance(e, dict) for k in KINDS for c in children(e, k) if bad(c))
+        out.append((d["snapshot_id"], d["part_no"], d["source"], d["extracted_at"], ok, lst_ok, len(lst),
+                    sum(1 for e in lst if bad(e)), bad_kids, len(d["payload"].encode())))
+    return out
+
+
+def snapshot_stats(docs):
+    out = []
+    for sid, s in snapshots(docs).items():
+        ids = {e["id"] for _, _, lst, _ in s["pages"] for e in lst if isinstance(e, dict) and is_int(e.get("id"))}
+        out.append((sid, s["source"], s["extracted_at"], len(s["pages"]),
+                    sum(len(lst) for _, _, lst, _ in s["pages"]), len(ids),
+                    sum(len(p[3]["payload"].encode()) for p in s["pages"]), s["loadable"]))
+    return out
+
+
+def violations(docs, sid):
+    out = []
+    s = snapshots([d for d in docs if d["snapshot_id"] == sid])[sid]
+    for part, ok, lst, _ in s["pages"]:
+        if not ok:
+            out.append(("page", sid, part, None, None, "not_object", "fail"))
+        for pos, e in enumerate(lst):
+            entries = [("entity", None, e, "fail")]
+            if isinstance(e, dict):
+                entries += [(k, cpos, c, "coerce") for k in KINDS for cpos, c in enumerate(children(e, k))]
+            for kind, cpos, x, action in entries:
+                x = x if isinstance(x, dict) else {}
+                n = text(x.get("name"))
+                if not is_int(x.get("id")):
+                    out.append((kind, sid, part, pos, cpos, "missing_id", action))
+                if n is None:
+                    out.append((kind, sid, part, pos, cpos, "missing_name", action))
+                elif len(n) > LIMIT:
+                    out.append((kind, sid, part, pos, cpos, "long_name", action))
+    return out
+
+
+def field_inventory(docs):
+    acc = {}
+    for d in distinct_pages(docs):
+        ok, lst = items_of(d["payload"])
+        objs = []
+        for e in lst or []:
+            if isinstance(e, dict):
+                objs.append(("entity", e))
+                for kind in KINDS:
+                    objs += [(kind, c) for c in children(e, kind) if isinstance(c, dict)]
+        for prefix, o in objs:
+            for k, v in o.items():
+                key = (d["source"], f"{prefix}.{k}")
+                a = acc.setdefault(key, [0, 0, d["extracted_at"], d["extracted_at"]])
+                a[0] += 1
+                a[1] += v is None
+                a[2] = min(a[2], d["extracted_at"])
+                a[3] = max(a[3], d["extracted_at"])
+    return [(s, f, *v) for (s, f), v in acc.items()]
