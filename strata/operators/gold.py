@@ -137,14 +137,10 @@ def tier_colors(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame
 
 def tier_category_counts(entities: DataFrame) -> DataFrame:
     """tier, category, entity_count over both groupings; NULL stays NULL."""
+    from strata.operators.reports import label_pairs
+
     raw = entities.groupBy("tier", "category").agg(F.count(F.lit(1)).alias("_n"))
-    return raw.groupBy(
-        group_key(F.col("tier")).alias("_tk"), group_key(F.col("category")).alias("_ck")
-    ).agg(
-        F.min("tier").alias("tier"),
-        F.min("category").alias("category"),
-        F.sum("_n").alias("entity_count"),
-    ).select("tier", "category", "entity_count")
+    return label_pairs(raw, {"entity_count": "_n"})
 
 
 def child_counts(children: DataFrame, name: str, distinct: bool = True) -> DataFrame:

@@ -113,21 +113,19 @@ def snapshot_sequence(docs: DataFrame, keep: DataFrame | None = None) -> DataFra
     )
 
 
-def entity_changes(docs: DataFrame) -> DataFrame:
-    """Entities added, removed or changed per snapshot against the previous one of its source.
+def diff_snapshots(elements: DataFrame, seq: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Change rows of each snapshot in ``seq`` against its ``prev_snapshot_id``.
 
-    Snapshots with a non-object page are left out. The diff is an equi-join
-    of each snapshot's winners with its predecessor's winners on
-    (snapshot_id, entity id), so the work spreads over all keys rather than
-    over sources.
+    ``elements`` holds the element rows of the kept snapshots; ``targets``
+    optionally limits which snapshots get rows. The diff is an equi-join of
+    winners on (snapshot_id, entity id), so work spreads over all keys
+    rather than over sources.
     """
-    keep = object_snapshots(docs)
-    seq = snapshot_sequence(docs, keep)
-    elements = history_elements(docs).join(keep, "snapshot_id", "left_semi")
     winners = snapshot_winners(elements).select("id", "snapshot_id", *VALUE_COLUMNS)
-    cur = winners.join(
-        seq.select("snapshot_id", "prev_snapshot_id", "source", "extracted_at"), "snapshot_id"
-    )
+    s = seq.select("snapshot_id", "prev_snapshot_id", "source", "extracted_at")
+    if targets is not None:
+        s = s.join(targets, "snapshot_id", "left_semi")
+    cur = winners.join(s, "snapshot_id")
     prev = winners.select(
         "id",
         F.col("snapshot_id").alias("prev_snapshot_id"),
@@ -140,14 +138,11 @@ def entity_changes(docs: DataFrame) -> DataFrame:
     added_changed = j.select(
         "source", "snapshot_id", "extracted_at", F.col("id").alias("entity_id"), change.alias("change")
     ).where(F.col("change").isNotNull())
-    nxt = seq.where(F.col("next_snapshot_id").isNotNull()).select(
-        F.col("snapshot_id").alias("_sid"), F.col("next_snapshot_id").alias("snapshot_id")
-    )
+    pairs = s.where(F.col("prev_snapshot_id").isNotNull())
     removed = (
-        winners.select(F.col("snapshot_id").alias("_sid"), "id")
-        .join(nxt, "_sid")
+        winners.select(F.col("snapshot_id").alias("prev_snapshot_id"), "id")
+        .join(pairs, "prev_snapshot_id")
         .join(winners.select("snapshot_id", "id"), ["snapshot_id", "id"], "left_anti")
-        .join(seq.select("snapshot_id", "source", "extracted_at"), "snapshot_id")
         .select(
             "source", "snapshot_id", "extracted_at", F.col("id").alias("entity_id"),
             F.lit("removed").alias("change"),
@@ -156,6 +151,17 @@ def entity_changes(docs: DataFrame) -> DataFrame:
     return added_changed.unionByName(removed)
 
 
+def entity_changes(docs: DataFrame) -> DataFrame:
+    """Entities added, removed or changed per snapshot against the previous one of its source.
+
+    Snapshots with a non-object page are left out of the sequence.
+    """
+    keep = object_snapshots(docs)
+    seq = snapshot_sequence(docs, keep)
+    elements = history_elements(docs).join(keep, "snapshot_id", "left_semi")
+    return diff_snapshots(elements, seq)
+
+
 def child_appearances(docs: DataFrame) -> DataFrame:
     """kind, child_id, entity_id, name and ordering columns of every child sighting.
 

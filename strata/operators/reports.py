@@ -58,22 +58,34 @@ def complete_sets(stats: DataFrame, size: int = 2) -> DataFrame:
     )
 
 
+def label_pairs(raw: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Regroup per-(tier, category) partial sums by loose tier and category groups.
+
+    Each dimension is grouped on its own and every group gets one label, its
+    smallest raw value, so a category keeps the same label under every tier.
+    ``raw`` holds one row per raw (tier, category) pair, so this runs on
+    few rows.
+    """
+    keyed = raw.withColumns(
+        {"_tk": group_key(F.col("tier")), "_ck": group_key(F.col("category"))}
+    )
+    tiers = keyed.groupBy("_tk").agg(F.min("tier").alias("_tl"))
+    cats = keyed.groupBy("_ck").agg(F.min("category").alias("_cl"))
+    g = keyed.groupBy("_tk", "_ck").agg(*[F.sum(c).alias(n) for n, c in measures.items()])
+    j = g.join(tiers, g["_tk"].eqNullSafe(tiers["_tk"])).drop(tiers["_tk"])
+    j = j.join(cats, j["_ck"].eqNullSafe(cats["_ck"])).drop(cats["_ck"])
+    return j.select(F.col("_tl").alias("tier"), F.col("_cl").alias("category"), *measures)
+
+
 def mean_by_tier_category(stats: DataFrame) -> DataFrame:
     """tier, category, avg_children (4 decimals) where both are known."""
     known = stats.where(F.col("tier").isNotNull() & F.col("category").isNotNull())
     raw = known.groupBy("tier", "category").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_children").alias("_s")
     )
-    g = raw.groupBy(
-        group_key(F.col("tier")).alias("_tk"), group_key(F.col("category")).alias("_ck")
-    ).agg(
-        F.min("tier").alias("tier"),
-        F.min("category").alias("category"),
-        F.sum("_n").alias("_n"),
-        F.sum("_s").alias("_s"),
-    )
+    g = label_pairs(raw, {"n": "_n", "s": "_s"})
     return g.select(
-        "tier", "category", round_ratio(F.col("_s"), F.col("_n"), 4).alias("avg_children")
+        "tier", "category", round_ratio(F.col("s"), F.col("n"), 4).alias("avg_children")
     )
 
 

@@ -38,7 +38,7 @@ def quantile_rows(
         *group,
         F.posexplode(qarr).alias("_i", "q"),
         "_v",
-    ).select(*group, "q", F.col("_v").getItem(F.col("_i")).cast("long").alias(value_name))
+    ).select(*group, "q", F.col("_v")[F.col("_i")].cast("long").alias(value_name))
 
 
 def children_quantiles(stats: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:

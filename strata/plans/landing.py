@@ -35,6 +35,11 @@ class SnapshotHistory:
                 out.append(path)
         return sorted(out)
 
+    def appended(self) -> DataFrame | None:
+        """Rows appended so far, or None."""
+        batches = self._batches()
+        return self.spark.read.parquet(*batches) if batches else None
+
     def read(self) -> DataFrame:
         df = self.spark.read.parquet(self.base_path)
         cols = [*PAGE_COLUMNS, "created_at"]
