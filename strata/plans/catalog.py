@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from strata.plans import bronze, gold, landing, silver, sketches, streams, views
+from strata.plans import bronze, gold, landing, models, silver, sketches, streams, views
 
-_MODULES = (gold, bronze, silver, landing, sketches, views, streams)
+_MODULES = (gold, bronze, silver, landing, sketches, views, streams, models)
 
 JOBS = {
     name: fn
