@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.spec import CHILD_KINDS, NAME_LIMIT, PAGE_DDL
+from strata.spec import CHILD_KINDS, NAME_LIMIT, PAGE_DDL, RULES_DDL
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``is_object`` and ``items`` (the parsed list; NULL when absent)."""
+def parse_pages(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
+    """Add ``is_object`` and ``items`` (the parsed list; NULL when absent).
+
+    ``ddl`` is the page schema; pass a narrower one when fewer fields are read.
+    """
     is_object = F.json_object_keys("payload").isNotNull()
-    items = F.when(is_object, F.from_json("payload", PAGE_DDL).getField("list"))
+    items = F.when(is_object, F.from_json("payload", ddl).getField("list"))
     return pages.withColumns({"is_object": is_object, "items": items})
 
 
@@ -134,13 +137,14 @@ def require_objects(pages: DataFrame) -> None:
         raise ValueError(f"page is not a JSON object: {where}")
 
 
-def column_violations(pages: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
+def column_violations(pages: DataFrame, limit: int = NAME_LIMIT, parsed: DataFrame | None = None) -> DataFrame:
     """Every NOT NULL and length violation of the given (distinct) pages.
 
     kind is 'page', 'entity', 'power' or 'gadget'; action is 'fail' for pages
-    and entities (they reject a load) and 'coerce' for children.
+    and entities (they reject a load) and 'coerce' for children. ``parsed``
+    may carry the pages already parsed (``is_object`` and ``items``).
     """
-    parsed = parse_pages(pages)
+    parsed = parse_pages(pages, RULES_DDL) if parsed is None else parsed
     page_rows = parsed.where(~F.col("is_object")).select(
         F.lit("page").alias("kind"),
         "snapshot_id",

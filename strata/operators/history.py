@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.flatten import (
     count_bad_elements,
-    entity_columns,
     explode_children,
     explode_elements,
     parse_pages,
@@ -23,19 +22,27 @@ from strata.operators.flatten import (
 )
 from strata.operators.merge import VALUE_COLUMNS, flag_changes, same_values, snapshot_winners
 from strata.sources.snapshots import PAGE_COLUMNS
-from strata.spec import CHILD_KINDS, NAME_LIMIT
+from strata.spec import (
+    CHILD_KINDS,
+    CHILD_REF_DDL,
+    ENTITY_RULES_DDL,
+    NAME_LIMIT,
+    PAGE_DDL,
+    RULES_DDL,
+    VERSION_DDL,
+)
 
 PAGE_META = ["snapshot_id", "part_no", "source", "extracted_at"]
 
 
-def history_elements(docs: DataFrame) -> DataFrame:
+def history_elements(docs: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
     """Element rows of every object page: page columns, ``pos`` and struct ``e``."""
-    return explode_elements(parse_pages(docs.select(*PAGE_COLUMNS)), PAGE_META)
+    return explode_elements(parse_pages(docs.select(*PAGE_COLUMNS), ddl), PAGE_META)
 
 
 def verdicts(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     """snapshot_id, loadable, reason for every snapshot of the history."""
-    return snapshot_verdicts(parse_pages(docs.select(*PAGE_COLUMNS)), limit)
+    return snapshot_verdicts(parse_pages(docs.select(*PAGE_COLUMNS), ENTITY_RULES_DDL), limit)
 
 
 def object_snapshots(docs: DataFrame) -> DataFrame:
@@ -46,21 +53,22 @@ def object_snapshots(docs: DataFrame) -> DataFrame:
     )
 
 
-def accepted_elements(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
+def accepted_elements(docs: DataFrame, limit: int = NAME_LIMIT, ddl: str = PAGE_DDL) -> DataFrame:
     """Element rows of the snapshots a load accepts (all pages objects, no bad element).
 
     The verdict is one small row per snapshot, joined back with a
     semi-join that adaptive execution broadcasts.
     """
     ok = verdicts(docs, limit).where("loadable").select("snapshot_id")
-    return history_elements(docs).join(ok, "snapshot_id", "left_semi")
+    return history_elements(docs, ddl).join(ok, "snapshot_id", "left_semi")
 
 
 def integer_id_elements(docs: DataFrame) -> DataFrame:
-    """Elements whose id is a JSON integer, with id, name, tier, category lifted."""
-    return history_elements(docs).select(*PAGE_META, "pos", "e", *entity_columns()).where(
-        F.col("id").isNotNull()
-    )
+    """Elements whose id is a JSON integer, with id and name lifted."""
+    e = F.col("e")
+    return history_elements(docs, ENTITY_RULES_DDL).select(
+        *PAGE_META, "pos", e.getField("id").alias("id"), e.getField("name").alias("name")
+    ).where(F.col("id").isNotNull())
 
 
 def version_history(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
@@ -69,7 +77,7 @@ def version_history(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     A version starts at an accepted snapshot whose winner differs byte-wise
     from the id's previous winner; valid_to is the next version's start.
     """
-    flagged = flag_changes(None, snapshot_winners(accepted_elements(docs, limit)))
+    flagged = flag_changes(None, snapshot_winners(accepted_elements(docs, limit, VERSION_DDL)))
     starts = flagged.where("changed")
     w = Window.partitionBy("id").orderBy("extracted_at", "snapshot_id")
     return starts.select(
@@ -158,7 +166,7 @@ def entity_changes(docs: DataFrame) -> DataFrame:
     """
     keep = object_snapshots(docs)
     seq = snapshot_sequence(docs, keep)
-    elements = history_elements(docs).join(keep, "snapshot_id", "left_semi")
+    elements = history_elements(docs, VERSION_DDL).join(keep, "snapshot_id", "left_semi")
     return diff_snapshots(elements, seq)
 
 
@@ -167,7 +175,7 @@ def child_appearances(docs: DataFrame) -> DataFrame:
 
     Only children with an integer id under an element with an integer id.
     """
-    elements = history_elements(docs).where(F.col("e").getField("id").isNotNull())
+    elements = history_elements(docs, CHILD_REF_DDL).where(F.col("e").getField("id").isNotNull())
     keep = ["snapshot_id", "part_no", "extracted_at", "pos"]
     out = None
     for kind in CHILD_KINDS:
@@ -224,7 +232,7 @@ def page_health(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     """Per distinct page: object and list flags, element and rule-break counts, bytes."""
     from strata.operators.flatten import count_bad_children
 
-    parsed = parse_pages(docs.select(*PAGE_COLUMNS))
+    parsed = parse_pages(docs.select(*PAGE_COLUMNS), RULES_DDL)
     rows = parsed.select(
         *PAGE_META,
         "is_object",
@@ -239,7 +247,7 @@ def page_health(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
 
 def snapshot_stats(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     """Per snapshot: pages, elements, distinct integer ids, bytes and loadability."""
-    parsed = parse_pages(docs.select(*PAGE_COLUMNS))
+    parsed = parse_pages(docs.select(*PAGE_COLUMNS), ENTITY_RULES_DDL)
     ids = F.filter(
         F.transform(F.coalesce("items", F.array()), lambda e: e.getField("id")),
         lambda x: x.isNotNull(),

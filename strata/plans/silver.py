@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,22 +138,32 @@ def load_snapshot(
     entities: DataFrame,
     children: dict[str, DataFrame],
     store: VersionedTables,
+    limit: int = NAME_LIMIT,
 ) -> int:
     """Validate one snapshot, merge it and commit the three tables; returns the version.
 
-    Coerced child violations are committed with the tables as ``violations``.
+    The pages are parsed once and kept (memory, spilling to disk) while the
+    check and the three table writes read them. Coerced child violations
+    are committed with the tables as ``violations``.
     """
-    elements = validated_elements(pages)
-    merged, kids = merge.merge_all(entities, children, elements)
-    report = column_violations(pages).where(F.col("action") == "coerce")
-    return store.commit(
-        {
-            "heroes": merged,
-            "hero_powers": kids["power"],
-            "hero_gadgets": kids["gadget"],
-            "violations": report,
-        }
-    )
+    parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = column_violations(pages, limit, parsed=parsed)
+        bad = found.where(F.col("action") == "fail").limit(5).collect()
+        if bad:
+            detail = "; ".join(f"{r.kind} {r.snapshot_id}/{r.part_no}/{r.pos}: {r.rule}" for r in bad)
+            raise RejectedSnapshot(f"snapshot rejected: {detail}")
+        merged, kids = merge.merge_all(entities, children, explode_elements(parsed))
+        return store.commit(
+            {
+                "heroes": merged,
+                "hero_powers": kids["power"],
+                "hero_gadgets": kids["gadget"],
+                "violations": found.where(F.col("action") == "coerce"),
+            }
+        )
+    finally:
+        parsed.unpersist()
 
 
 def silver_load(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
@@ -171,13 +182,44 @@ def replay(docs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]
     return merged, kids, skipped
 
 
+def commit_merge(
+    store: VersionedTables,
+    docs: DataFrame,
+    entities: DataFrame | None,
+    children: dict[str, DataFrame | None],
+    extra: dict[str, DataFrame] | None = None,
+) -> int:
+    """Merge every accepted snapshot of ``docs`` and commit; returns the version.
+
+    The per-snapshot verdicts (one small row each) and the accepted element
+    rows are computed once and kept while the tables are written, so the
+    history is parsed twice in all (a narrow pass for the verdicts, a full
+    one for the elements) rather than once per written table.
+    """
+    verdicts = history.verdicts(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    ok = verdicts.where("loadable").select("snapshot_id")
+    elements = (
+        history.history_elements(docs).join(ok, "snapshot_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        merged, kids = merge.merge_all(entities, children, elements)
+        tables = {
+            "heroes": merged,
+            "hero_powers": kids["power"],
+            "hero_gadgets": kids["gadget"],
+            "skipped": verdicts.where(~F.col("loadable")).select("snapshot_id", "reason"),
+            **(extra or {}),
+        }
+        return store.commit(tables)
+    finally:
+        elements.unpersist()
+        verdicts.unpersist()
+
+
 def silver_replay_history(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the keyed tables from the whole snapshot history; returns heroes."""
-    merged, kids, skipped = replay(read_table(spark, root, "snapshot_docs"))
     store = store_for(spark, "silver_replay_history", root)
-    version = store.commit(
-        {"heroes": merged, "hero_powers": kids["power"], "hero_gadgets": kids["gadget"], "skipped": skipped}
-    )
+    version = commit_merge(store, read_table(spark, root, "snapshot_docs"), None, {})
     return store.read("heroes", version)
 
 
@@ -251,16 +293,11 @@ def catch_up(
         if lo_sid is not None:
             lower = lower | ((F.col("extracted_at") == lo_ts) & (F.col("snapshot_id") > lo_sid))
         chunk = docs.where(lower & upper)
-        merged, kids = merge.merge_all(entities, children, history.accepted_elements(chunk))
-        skipped = history.verdicts(chunk).where(~F.col("loadable")).select("snapshot_id", "reason")
         mark = spark.range(1).select(
             ts_literal(b["extracted_at"]).alias("extracted_at"),
             F.lit(int(b["snapshot_id"])).cast("bigint").alias("snapshot_id"),
         )
-        version = store.commit(
-            {"heroes": merged, "hero_powers": kids["power"], "hero_gadgets": kids["gadget"],
-             "skipped": skipped, "mark": mark}
-        )
+        version = commit_merge(store, chunk, entities, children, {"mark": mark})
         entities = store.read("heroes", version)
         children = {"power": store.read("hero_powers", version), "gadget": store.read("hero_gadgets", version)}
         lo_ts, lo_sid = hi_ts, hi_sid

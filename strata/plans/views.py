@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +96,13 @@ def gold_register_views(spark: SparkSession, root: str) -> DataFrame:
 def gold_refresh_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write every gold and report output as its own folder, committed together."""
     e, p, g, docs = _inputs(spark, root)
-    frames = {**gold_frames(spark, e, p, g, docs), **report_frames(e, p, g)}
-    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    store = VersionedTables(spark, f"{warehouse_root(spark)}/gold/{digest}")
-    version = store.commit(frames)
+    e, p, g = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in (e, p, g))
+    try:
+        frames = {**gold_frames(spark, e, p, g, docs), **report_frames(e, p, g)}
+        digest = hashlib.sha1(root.encode()).hexdigest()[:12]
+        store = VersionedTables(spark, f"{warehouse_root(spark)}/gold/{digest}")
+        version = store.commit(frames)
+    finally:
+        for t in (e, p, g):
+            t.unpersist()
     return _row_counts(spark, {n: store.read(n, version) for n in frames})

@@ -48,6 +48,22 @@ ELEMENT_DDL = (
 # keeps parsing cheap and makes unknown fields harmless.
 PAGE_DDL = f"struct<list: array<{ELEMENT_DDL}>>"
 
+# Narrower page schemas for jobs that read fewer fields: from_json then
+# builds no values for the rest (long child descriptions in particular).
+ENTITY_RULES_DDL = "struct<list: array<struct<id: bigint, name: string>>>"
+_CHILD_REF = "array<struct<id: bigint, name: string>>"
+RULES_DDL = (
+    "struct<list: array<struct<id: bigint, name: string, "
+    f"starPowers: {_CHILD_REF}, gadgets: {_CHILD_REF}>>>"
+)
+VERSION_DDL = (
+    "struct<list: array<struct<id: bigint, name: string, "
+    "rarity: struct<name: string>, class: struct<name: string>>>>"
+)
+CHILD_REF_DDL = (
+    f"struct<list: array<struct<id: bigint, starPowers: {_CHILD_REF}, gadgets: {_CHILD_REF}>>>"
+)
+
 SNAPSHOT_DDL = (
     "snapshot_id bigint, part_no int, source string, "
     "extracted_at timestamp_ntz, payload string, created_at timestamp_ntz"
