@@ -99,6 +99,30 @@ def explode_children(elements: DataFrame, kind: str, keep: list[str]) -> DataFra
     )
 
 
+def explode_all_children(elements: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per child entry of every kind in a single generator pass.
+
+    Each kind's array is tagged with the kind and entry position and the
+    arrays are concatenated, so the parsed pages are read once for all
+    kinds (a union of per-kind explodes would parse them once per kind).
+    Rows carry ``kind``, ``entity_id``, ``child_pos`` and the entry ``c``.
+    """
+    e = F.col("e")
+
+    def tagger(kind: str):
+        return lambda c, i: F.struct(F.lit(kind).alias("kind"), i.alias("child_pos"), c.alias("c"))
+
+    tagged = [
+        F.transform(F.coalesce(e.getField(key), F.array()), tagger(kind))
+        for kind, key in CHILD_KINDS.items()
+    ]
+    rows = elements.select(*keep, e.getField("id").alias("entity_id"), F.explode(F.concat(*tagged)).alias("_k"))
+    return rows.select(
+        *keep, "entity_id", F.col("_k.kind").alias("kind"), F.col("_k.child_pos").alias("child_pos"),
+        F.col("_k.c").alias("c"),
+    )
+
+
 def flatten_entities(pages: DataFrame) -> DataFrame:
     """snapshot_id, part_no, pos, id, name, tier, category for every element."""
     parsed = parse_pages(pages)

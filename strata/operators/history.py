@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.flatten import (
     count_bad_elements,
-    explode_children,
+    explode_all_children,
     explode_elements,
     parse_pages,
     snapshot_verdicts,
@@ -121,15 +121,21 @@ def snapshot_sequence(docs: DataFrame, keep: DataFrame | None = None) -> DataFra
     )
 
 
-def diff_snapshots(elements: DataFrame, seq: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def diff_snapshots(
+    elements: DataFrame, seq: DataFrame, targets: DataFrame | None = None, checkpoint: bool = True
+) -> DataFrame:
     """Change rows of each snapshot in ``seq`` against its ``prev_snapshot_id``.
 
     ``elements`` holds the element rows of the kept snapshots; ``targets``
     optionally limits which snapshots get rows. The diff is an equi-join of
     winners on (snapshot_id, entity id), so work spreads over all keys
-    rather than over sources.
+    rather than over sources. The winners feed three joins; they are
+    checkpointed to the shared checkpoint folder first so the history is
+    parsed once, not once per join.
     """
     winners = snapshot_winners(elements).select("id", "snapshot_id", *VALUE_COLUMNS)
+    if checkpoint:
+        winners = winners.checkpoint()
     s = seq.select("snapshot_id", "prev_snapshot_id", "source", "extracted_at")
     if targets is not None:
         s = s.join(targets, "snapshot_id", "left_semi")
@@ -164,7 +170,7 @@ def entity_changes(docs: DataFrame) -> DataFrame:
 
     Snapshots with a non-object page are left out of the sequence.
     """
-    keep = object_snapshots(docs)
+    keep = object_snapshots(docs).checkpoint()
     seq = snapshot_sequence(docs, keep)
     elements = history_elements(docs, VERSION_DDL).join(keep, "snapshot_id", "left_semi")
     return diff_snapshots(elements, seq)
@@ -177,18 +183,15 @@ def child_appearances(docs: DataFrame) -> DataFrame:
     """
     elements = history_elements(docs, CHILD_REF_DDL).where(F.col("e").getField("id").isNotNull())
     keep = ["snapshot_id", "part_no", "extracted_at", "pos"]
-    out = None
-    for kind in CHILD_KINDS:
-        rows = explode_children(elements, kind, keep).select(
-            F.lit(kind).alias("kind"),
-            F.col("c").getField("id").alias("child_id"),
-            "entity_id",
-            F.col("c").getField("name").alias("name"),
-            *keep,
-            "child_pos",
-        ).where(F.col("child_id").isNotNull())
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    rows = explode_all_children(elements, keep)
+    return rows.select(
+        "kind",
+        F.col("c").getField("id").alias("child_id"),
+        "entity_id",
+        F.col("c").getField("name").alias("name"),
+        *keep,
+        "child_pos",
+    ).where(F.col("child_id").isNotNull())
 
 
 def child_parent_moves(docs: DataFrame) -> DataFrame:
@@ -333,8 +336,9 @@ def field_inventory(docs: DataFrame) -> DataFrame:
     """Per (source, field): objects carrying the key, how many hold null, first/last seen.
 
     Elements are parsed as maps so every key is visible; child arrays are
-    parsed from the element's raw value. Copies are neutralised by counting
-    distinct object positions per page.
+    parsed from the element's raw value. One generator emits the keys of an
+    element and of all its child entries, so each page is parsed once.
+    Copies are neutralised by counting distinct object positions per page.
     """
     mapped = docs.select(
         *PAGE_META,
@@ -343,32 +347,30 @@ def field_inventory(docs: DataFrame) -> DataFrame:
             F.from_json("payload", "struct<list: array<map<string,string>>>").getField("list"),
         ).alias("items"),
     )
-    el = mapped.select(*PAGE_META, F.posexplode("items").alias("pos", "m")).where(
-        F.col("m").isNotNull()
-    )
-    ent = el.select(
-        *PAGE_META, "pos", F.lit(-1).alias("child_pos"),
-        F.explode("m").alias("k", "v"),
-    ).select(
-        *PAGE_META, "pos", "child_pos",
-        F.concat(F.lit("entity."), F.col("k")).alias("field"), F.col("v").isNull().alias("is_null"),
-    )
-    out = ent
-    for kind, key in CHILD_KINDS.items():
-        arr = F.from_json(F.col("m").getItem(key), "array<map<string,string>>")
-        kids = el.select(*PAGE_META, "pos", F.posexplode(arr).alias("child_pos", "cm")).where(
-            F.col("cm").isNotNull()
+    el = mapped.select(*PAGE_META, F.posexplode("items").alias("pos", "m")).where(F.col("m").isNotNull())
+
+    def keys_of(m, prefix: str, child_pos):
+        return F.transform(
+            F.map_entries(m),
+            lambda x: F.struct(
+                F.concat(F.lit(prefix), x.getField("key")).alias("field"),
+                x.getField("value").isNull().alias("is_null"),
+                child_pos.alias("child_pos"),
+            ),
         )
-        rows = kids.select(
-            *PAGE_META, "pos", "child_pos", F.explode("cm").alias("k", "v")
-        ).select(
-            *PAGE_META, "pos", "child_pos",
-            F.concat(F.lit(f"{kind}."), F.col("k")).alias("field"),
-            F.col("v").isNull().alias("is_null"),
-        )
-        out = out.unionByName(rows)
+
+    def entry_keys(prefix: str):
+        return lambda cm, i: F.coalesce(keys_of(cm, prefix, i), F.array())
+
+    parts = [keys_of(F.col("m"), "entity.", F.lit(-1))]
+    for kind, key in CHILD_KINDS.items():
+        arr = F.coalesce(F.from_json(F.col("m").getItem(key), "array<map<string,string>>"), F.array())
+        parts.append(F.flatten(F.transform(arr, entry_keys(f"{kind}."))))
+    rows = el.select(*PAGE_META, "pos", F.explode(F.concat(*parts)).alias("k")).select(
+        *PAGE_META, "pos", "k.field", "k.is_null", "k.child_pos"
+    )
     obj = F.struct("pos", "child_pos")
-    per_page = out.groupBy("snapshot_id", "part_no", "field").agg(
+    per_page = rows.groupBy("snapshot_id", "part_no", "field").agg(
         F.first("source").alias("source"),
         F.first("extracted_at").alias("extracted_at"),
         F.count_distinct(obj).alias("_objects"),

@@ -63,18 +63,22 @@ def label_pairs(raw: DataFrame, measures: dict[str, str]) -> DataFrame:
 
     Each dimension is grouped on its own and every group gets one label, its
     smallest raw value, so a category keeps the same label under every tier.
-    ``raw`` holds one row per raw (tier, category) pair, so this runs on
-    few rows.
+    ``raw`` holds one row per raw (tier, category) pair, so the two label
+    windows and the regroup run on few rows, in one pass over ``raw``.
     """
-    keyed = raw.withColumns(
-        {"_tk": group_key(F.col("tier")), "_ck": group_key(F.col("category"))}
+    keyed = raw.withColumns({"_tk": group_key(F.col("tier")), "_ck": group_key(F.col("category"))})
+    labelled = keyed.withColumns(
+        {
+            "_tl": F.min("tier").over(Window.partitionBy("_tk")),
+            "_cl": F.min("category").over(Window.partitionBy("_ck")),
+        }
     )
-    tiers = keyed.groupBy("_tk").agg(F.min("tier").alias("_tl"))
-    cats = keyed.groupBy("_ck").agg(F.min("category").alias("_cl"))
-    g = keyed.groupBy("_tk", "_ck").agg(*[F.sum(c).alias(n) for n, c in measures.items()])
-    j = g.join(tiers, g["_tk"].eqNullSafe(tiers["_tk"])).drop(tiers["_tk"])
-    j = j.join(cats, j["_ck"].eqNullSafe(cats["_ck"])).drop(cats["_ck"])
-    return j.select(F.col("_tl").alias("tier"), F.col("_cl").alias("category"), *measures)
+    g = labelled.groupBy("_tk", "_ck").agg(
+        F.first("_tl").alias("tier"),
+        F.first("_cl").alias("category"),
+        *[F.sum(c).alias(n) for n, c in measures.items()],
+    )
+    return g.select("tier", "category", *measures)
 
 
 def mean_by_tier_category(stats: DataFrame) -> DataFrame:
