@@ -336,9 +336,11 @@ def field_inventory(docs: DataFrame) -> DataFrame:
     """Per (source, field): objects carrying the key, how many hold null, first/last seen.
 
     Elements are parsed as maps so every key is visible; child arrays are
-    parsed from the element's raw value. One generator emits the keys of an
-    element and of all its child entries, so each page is parsed once.
-    Copies are neutralised by counting distinct object positions per page.
+    parsed from the element's raw value. One generator emits the objects of
+    an element (itself and its child entries), a second their keys, so each
+    page is parsed once. Copies of a page add identical rows, so per-page
+    counts are divided by the page's number of copies, which comes from the
+    metadata columns alone; every aggregate stays a plain partial sum.
     """
     mapped = docs.select(
         *PAGE_META,
@@ -349,32 +351,34 @@ def field_inventory(docs: DataFrame) -> DataFrame:
     )
     el = mapped.select(*PAGE_META, F.posexplode("items").alias("pos", "m")).where(F.col("m").isNotNull())
 
-    def keys_of(m, prefix: str, child_pos):
-        return F.transform(
-            F.map_entries(m),
-            lambda x: F.struct(
-                F.concat(F.lit(prefix), x.getField("key")).alias("field"),
-                x.getField("value").isNull().alias("is_null"),
-                child_pos.alias("child_pos"),
-            ),
-        )
-
-    def entry_keys(prefix: str):
-        return lambda cm, i: F.coalesce(keys_of(cm, prefix, i), F.array())
+    def tagger(prefix: str):
+        return lambda cm, i: F.struct(F.lit(prefix).alias("prefix"), i.alias("child_pos"), cm.alias("m"))
 
-    parts = [keys_of(F.col("m"), "entity.", F.lit(-1))]
+    objects = [F.array(F.struct(F.lit("entity.").alias("prefix"), F.lit(-1).alias("child_pos"), F.col("m").alias("m")))]
     for kind, key in CHILD_KINDS.items():
         arr = F.coalesce(F.from_json(F.col("m").getItem(key), "array<map<string,string>>"), F.array())
-        parts.append(F.flatten(F.transform(arr, entry_keys(f"{kind}."))))
-    rows = el.select(*PAGE_META, "pos", F.explode(F.concat(*parts)).alias("k")).select(
-        *PAGE_META, "pos", "k.field", "k.is_null", "k.child_pos"
+        objects.append(F.transform(arr, tagger(f"{kind}.")))
+    objs = el.select(*PAGE_META, "pos", F.explode(F.concat(*objects)).alias("o")).where(
+        F.col("o.m").isNotNull()
+    )
+    rows = objs.select(
+        *PAGE_META, "pos", F.col("o.prefix").alias("prefix"), F.col("o.child_pos").alias("child_pos"),
+        F.explode("o.m").alias("k", "v"),
+    ).select(
+        *PAGE_META, "pos", "child_pos",
+        F.concat("prefix", "k").alias("field"), F.col("v").isNull().alias("is_null"),
     )
-    obj = F.struct("pos", "child_pos")
+    copies = docs.groupBy("snapshot_id", "part_no").agg(F.count(F.lit(1)).alias("_copies"))
     per_page = rows.groupBy("snapshot_id", "part_no", "field").agg(
         F.first("source").alias("source"),
         F.first("extracted_at").alias("extracted_at"),
-        F.count_distinct(obj).alias("_objects"),
-        F.count_distinct(F.when(F.col("is_null"), obj)).alias("_nulls"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("is_null").alias("_nn"),
+    ).join(copies, ["snapshot_id", "part_no"])
+    per_page = per_page.select(
+        "source", "field", "extracted_at",
+        (F.col("_n") / F.col("_copies")).cast("long").alias("_objects"),
+        (F.col("_nn") / F.col("_copies")).cast("long").alias("_nulls"),
     )
     return per_page.groupBy("source", "field").agg(
         F.sum("_objects").cast("long").alias("objects"),
