@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.flatten import (
     count_bad_elements,
+    is_bad,
     explode_all_children,
     explode_elements,
     parse_pages,
@@ -53,6 +54,40 @@ def object_snapshots(docs: DataFrame) -> DataFrame:
     )
 
 
+def flagged_elements(docs: DataFrame, limit: int = NAME_LIMIT, ddl: str = PAGE_DDL) -> DataFrame:
+    """Every element row with its page's ``is_object`` and its own ``bad`` flag.
+
+    Pages without elements (non-objects, missing or empty lists) keep one
+    row with NULL ``pos`` so that verdicts can be computed from these rows
+    alone, in the same pass that produces the elements.
+    """
+    parsed = parse_pages(docs.select(*PAGE_COLUMNS), ddl)
+    rows = parsed.select(*PAGE_META, "is_object", F.posexplode_outer("items").alias("pos", "e"))
+    return rows.withColumn("bad", F.col("pos").isNotNull() & is_bad(F.col("e"), limit))
+
+
+def verdicts_of(flagged: DataFrame) -> DataFrame:
+    """snapshot_id, loadable, reason from ``flagged_elements`` rows."""
+    g = flagged.groupBy("snapshot_id").agg(
+        F.bool_and("is_object").alias("all_objects"), F.bool_or("bad").alias("any_bad")
+    )
+    reason = (
+        F.when(~F.col("all_objects"), F.lit("page is not a JSON object"))
+        .when(F.col("any_bad"), F.lit("element with missing id or bad name"))
+    )
+    return g.select(
+        "snapshot_id", (F.col("all_objects") & ~F.col("any_bad")).alias("loadable"), reason.alias("reason")
+    )
+
+
+def accepted_of(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Element rows of loadable snapshots, from ``flagged_elements`` rows."""
+    ok = verdicts.where("loadable").select("snapshot_id")
+    return flagged.where(F.col("pos").isNotNull()).join(ok, "snapshot_id", "left_semi").select(
+        *PAGE_META, "pos", "e"
+    )
+
+
 def accepted_elements(docs: DataFrame, limit: int = NAME_LIMIT, ddl: str = PAGE_DDL) -> DataFrame:
     """Element rows of the snapshots a load accepts (all pages objects, no bad element).
 

@@ -191,16 +191,13 @@ def commit_merge(
 ) -> int:
     """Merge every accepted snapshot of ``docs`` and commit; returns the version.
 
-    The per-snapshot verdicts (one small row each) and the accepted element
-    rows are computed once and kept while the tables are written, so the
-    history is parsed twice in all (a narrow pass for the verdicts, a full
-    one for the elements) rather than once per written table.
+    The history is parsed and exploded once; those rows are kept (memory,
+    spilling to disk) while the verdicts (one small row per snapshot) and
+    the accepted elements are derived from them and the tables are written.
     """
-    verdicts = history.verdicts(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    ok = verdicts.where("loadable").select("snapshot_id")
-    elements = (
-        history.history_elements(docs).join(ok, "snapshot_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    flagged = history.flagged_elements(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = history.verdicts_of(flagged)
+    elements = history.accepted_of(flagged, verdicts)
     try:
         merged, kids = merge.merge_all(entities, children, elements)
         tables = {
@@ -212,8 +209,7 @@ def commit_merge(
         }
         return store.commit(tables)
     finally:
-        elements.unpersist()
-        verdicts.unpersist()
+        flagged.unpersist()
 
 
 def silver_replay_history(spark: SparkSession, root: str) -> DataFrame:
