@@ -21,7 +21,7 @@ from strata.operators.flatten import (
     parse_pages,
     snapshot_verdicts,
 )
-from strata.operators.merge import VALUE_COLUMNS, flag_changes, same_values, snapshot_winners
+from strata.operators.merge import VALUE_COLUMNS, flag_versions, same_values, snapshot_winners
 from strata.sources.snapshots import PAGE_COLUMNS
 from strata.spec import (
     CHILD_KINDS,
@@ -112,7 +112,7 @@ def version_history(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     A version starts at an accepted snapshot whose winner differs byte-wise
     from the id's previous winner; valid_to is the next version's start.
     """
-    flagged = flag_changes(None, snapshot_winners(accepted_elements(docs, limit, VERSION_DDL)))
+    flagged = flag_versions(None, accepted_elements(docs, limit, VERSION_DDL))
     starts = flagged.where("changed")
     w = Window.partitionBy("id").orderBy("extracted_at", "snapshot_id")
     return starts.select(

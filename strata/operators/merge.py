@@ -67,34 +67,69 @@ def flag_changes(state: DataFrame | None, winners: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
     if state is not None:
-        s = state.select(
-            "id",
-            *VALUE_COLUMNS,
-            F.lit(0).alias("_src"),
-            F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
-            F.lit(None).cast("bigint").alias("snapshot_id"),
-            "created_at",
-            "updated_at",
-        )
-        v = s.unionByName(v)
+        v = _state_rows(state).drop("part_no", "pos").unionByName(v)
     w = Window.partitionBy("id").orderBy("_src", "extracted_at", "snapshot_id")
+    return v.withColumn("changed", _changed(w))
+
+
+def _state_rows(state: DataFrame) -> DataFrame:
+    return state.select(
+        "id",
+        *VALUE_COLUMNS,
+        F.lit(0).alias("_src"),
+        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
+        F.lit(None).cast("bigint").alias("snapshot_id"),
+        F.lit(None).cast("int").alias("part_no"),
+        F.lit(None).cast("int").alias("pos"),
+        "created_at",
+        "updated_at",
+    )
+
+
+def _changed(w: Window) -> Column:
     prev = F.lag(F.struct(*VALUE_COLUMNS)).over(w)
-    changed = (F.col("_src") == 1) & (
+    return (F.col("_src") == 1) & (
         prev.isNull()
-        | ~same_values(
-            [F.col(c) for c in VALUE_COLUMNS], [prev.getField(c) for c in VALUE_COLUMNS]
-        )
+        | ~same_values([F.col(c) for c in VALUE_COLUMNS], [prev.getField(c) for c in VALUE_COLUMNS])
     )
-    return v.withColumn("changed", changed)
 
 
-def merge_entities(state: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """The entity table after merging all ``winners`` in time order.
+def flag_versions(state: DataFrame | None, elements: DataFrame) -> DataFrame:
+    """Per id: the stored row and each snapshot's winning element, flagged ``changed``.
 
-    ``state`` may be None for an empty table. Ids absent from ``winners``
-    keep their rows unchanged.
+    One hash partitioning by id serves everything: the rows are sorted by
+    (stored first, extracted_at, snapshot_id, part_no, pos); a snapshot's
+    winner is its last row (``lead`` sees another snapshot or nothing);
+    ``lag`` over the winners, same partitioning and a prefix of the same
+    order, compares each with the one before it. Copies of a page give
+    identical rows and so change nothing.
     """
-    flagged = flag_changes(state, winners)
+    rows = elements.select(
+        "snapshot_id", "extracted_at", "part_no", F.col("pos").cast("int").alias("pos"), *entity_columns()
+    ).where(F.col("id").isNotNull())
+    v = rows.select(
+        "id",
+        *VALUE_COLUMNS,
+        F.lit(1).alias("_src"),
+        "extracted_at",
+        "snapshot_id",
+        "part_no",
+        "pos",
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+    )
+    if state is not None:
+        v = _state_rows(state).unionByName(v)
+    w = Window.partitionBy("id").orderBy("_src", "extracted_at", "snapshot_id", "part_no", "pos")
+    nxt = F.lead("snapshot_id").over(w)
+    last = (F.col("_src") == 0) | nxt.isNull() | (nxt != F.col("snapshot_id"))
+    winners = v.withColumn("_last", last).where("_last").drop("_last", "part_no", "pos")
+    w2 = Window.partitionBy("id").orderBy("_src", "extracted_at", "snapshot_id")
+    return winners.withColumn("changed", _changed(w2))
+
+
+def merge_flagged(flagged: DataFrame) -> DataFrame:
+    """The entity table from ``flag_changes`` or ``flag_versions`` rows."""
     order = F.struct("_src", "extracted_at", "snapshot_id")
     agg = flagged.groupBy("id").agg(
         F.max_by(F.struct(*VALUE_COLUMNS), order).alias("v"),
@@ -111,6 +146,20 @@ def merge_entities(state: DataFrame | None, winners: DataFrame) -> DataFrame:
     )
 
 
+def merge_elements(state: DataFrame | None, elements: DataFrame) -> DataFrame:
+    """The entity table after merging the element rows of any number of snapshots."""
+    return merge_flagged(flag_versions(state, elements))
+
+
+def merge_entities(state: DataFrame | None, winners: DataFrame) -> DataFrame:
+    """The entity table after merging per-snapshot ``winners`` in time order.
+
+    ``state`` may be None for an empty table. Ids absent from ``winners``
+    keep their rows unchanged.
+    """
+    return merge_flagged(flag_changes(state, winners))
+
+
 def child_candidates(elements: DataFrame, kind: str, limit: int = NAME_LIMIT) -> DataFrame:
     """Coerced child rows offered by ``elements`` for ``kind``.
 
@@ -165,7 +214,7 @@ def merge_all(
     limit: int = NAME_LIMIT,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Merge accepted element rows into the entity table and every child table."""
-    merged = merge_entities(entities, snapshot_winners(elements))
+    merged = merge_elements(entities, elements)
     kids = {
         kind: insert_new_children(children.get(kind), child_candidates(elements, kind, limit))
         for kind in CHILD_KINDS
@@ -173,9 +222,9 @@ def merge_all(
     return merged, kids
 
 
-def audit_timestamps(state: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """id, created_at and updated_at after merging ``winners``."""
-    return merge_entities(state, winners).select("id", "created_at", "updated_at")
+def audit_timestamps(state: DataFrame | None, elements: DataFrame) -> DataFrame:
+    """id, created_at and updated_at after merging the element rows."""
+    return merge_elements(state, elements).select("id", "created_at", "updated_at")
 
 
 def find_orphans(entities: DataFrame, children: dict[str, DataFrame]) -> DataFrame:

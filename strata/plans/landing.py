@@ -98,7 +98,7 @@ def refresh_all_layers(spark: SparkSession, root: str) -> DataFrame:
     docs = hist.read()
     entities = read_table(spark, root, "heroes")
     children = {"power": read_table(spark, root, "hero_powers"), "gadget": read_table(spark, root, "hero_gadgets")}
-    pages = snapshot_pages(docs, latest_snapshot_id(docs))
+    pages = snapshot_pages(docs, latest_snapshot_id(docs), distinct=False)
     store = store_for(spark, "refresh_all_layers", root)
     version = load_snapshot(pages, entities, children, store)
     e, p, g = (store.read(n, version) for n in ("heroes", "hero_powers", "hero_gadgets"))

@@ -27,7 +27,7 @@ from strata.operators.flatten import (
 from strata.session import warehouse_root
 from strata.sources.snapshots import latest_snapshot, latest_snapshot_id, snapshot_pages
 from strata.sources.tables import VersionedTables, read_table
-from strata.spec import NAME_LIMIT
+from strata.spec import NAME_LIMIT, VERSION_DDL
 
 
 def ts_literal(value) -> Column:
@@ -54,9 +54,10 @@ def _state(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFra
 
 
 def _pages(spark: SparkSession, root: str, snapshot_id: int | None, source: str | None = None):
+    """Pages of one snapshot, copies included (every consumer is copy-proof or dedupes keyed rows)."""
     docs = read_table(spark, root, "snapshot_docs")
     sid = latest_snapshot_id(docs, source) if snapshot_id is None else snapshot_id
-    return snapshot_pages(docs, sid)
+    return snapshot_pages(docs, sid, distinct=False)
 
 
 def validated_elements(pages: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
@@ -81,33 +82,33 @@ def silver_flatten_entities(spark: SparkSession, root: str, snapshot_id: int | N
     """Entity elements of one snapshot with positions and lifted names."""
     pages = _pages(spark, root, snapshot_id)
     require_objects(pages)
-    return flatten_entities(pages)
+    return flatten_entities(pages).dropDuplicates(["snapshot_id", "part_no", "pos"])
 
 
 def silver_flatten_powers(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """starPowers entries of one snapshot with their parent's id and positions."""
     pages = _pages(spark, root, snapshot_id)
     require_objects(pages)
-    return flatten_children(pages, "power")
+    return flatten_children(pages, "power").dropDuplicates(["snapshot_id", "part_no", "pos", "child_pos"])
 
 
 def silver_flatten_gadgets(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """gadgets entries of one snapshot with their parent's id and positions."""
     pages = _pages(spark, root, snapshot_id)
     require_objects(pages)
-    return flatten_children(pages, "gadget")
+    return flatten_children(pages, "gadget").dropDuplicates(["snapshot_id", "part_no", "pos", "child_pos"])
 
 
 def silver_check_columns(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """Every NOT NULL and length violation of one snapshot."""
-    return column_violations(_pages(spark, root, snapshot_id))
+    return column_violations(_pages(spark, root, snapshot_id)).dropDuplicates()
 
 
 def silver_upsert_entities(spark: SparkSession, root: str) -> DataFrame:
     """heroes after upserting the newest snapshot's entity elements."""
     elements = validated_elements(_pages(spark, root, None))
     entities, _ = _state(spark, root)
-    return merge.merge_entities(entities, merge.snapshot_winners(elements))
+    return merge.merge_elements(entities, elements)
 
 
 def _insert_new(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -130,7 +131,7 @@ def silver_audit_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """created_at and updated_at of every entity after merging the newest snapshot."""
     elements = validated_elements(_pages(spark, root, None))
     entities, _ = _state(spark, root)
-    return merge.audit_timestamps(entities, merge.snapshot_winners(elements))
+    return merge.audit_timestamps(entities, elements)
 
 
 def load_snapshot(
@@ -159,7 +160,7 @@ def load_snapshot(
                 "heroes": merged,
                 "hero_powers": kids["power"],
                 "hero_gadgets": kids["gadget"],
-                "violations": found.where(F.col("action") == "coerce"),
+                "violations": found.where(F.col("action") == "coerce").dropDuplicates(),
             }
         )
     finally:
@@ -223,7 +224,7 @@ def state_as_of(docs: DataFrame, as_of) -> DataFrame:
     """Entity state from the snapshots extracted at or before ``as_of``."""
     ts = ts_literal(as_of)
     past = docs.where(F.col("extracted_at") <= ts)
-    return merge.merge_entities(None, merge.snapshot_winners(history.accepted_elements(past)))
+    return merge.merge_elements(None, history.accepted_elements(past, ddl=VERSION_DDL))
 
 
 def silver_state_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -38,10 +38,14 @@ def latest_snapshot_id(docs: DataFrame, source: str | None = None) -> int:
     return int(row[0]["snapshot_id"])
 
 
-def snapshot_pages(docs: DataFrame, snapshot_id: int) -> DataFrame:
-    """The distinct pages of one snapshot (the filter reaches the Parquet scan)."""
+def snapshot_pages(docs: DataFrame, snapshot_id: int, distinct: bool = True) -> DataFrame:
+    """The pages of one snapshot (the filter reaches the Parquet scan).
+
+    With ``distinct`` copies are dropped, which shuffles the payloads; merges
+    pass False because copies cannot change their result.
+    """
     one = docs.where(F.col("snapshot_id") == F.lit(snapshot_id)).select(*PAGE_COLUMNS)
-    return distinct_pages(one)
+    return distinct_pages(one) if distinct else one
 
 
 def latest_snapshot(docs: DataFrame, source: str | None = None) -> DataFrame:

@@ -81,7 +81,7 @@ class StreamingSilver:
         ids = mentioned.select(F.col("e").getField("id").alias("id")).where(F.col("id").isNotNull()).distinct()
         keyed = accepted.withColumn("_id", F.col("e").getField("id"))
         affected = keyed.join(ids.withColumnRenamed("id", "_id"), "_id", "left_semi").drop("_id")
-        entities = merge.merge_entities(None, merge.snapshot_winners(affected))
+        entities = merge.merge_elements(None, affected)
         latest = self.store.latest()
         tables = {}
         if latest is not None:
