@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import gold, reports
+from strata.operators import gold, history, merge, reports
 from strata.operators.merge import find_orphans
 from strata.sources.tables import read_table
 
@@ -156,3 +157,44 @@ def silver_find_orphans(spark: SparkSession, root: str) -> DataFrame:
         _entities(spark, root),
         {"power": read_table(spark, root, "hero_powers"), "gadget": read_table(spark, root, "hero_gadgets")},
     )
+
+
+def gold_top10_from_history(spark: SparkSession, root: str) -> DataFrame:
+    """The ten entities with most children in the tables the whole history rebuilds.
+
+    Crosses every layer in one plan: parse the snapshot history, merge it
+    into entity and child tables, count children, rank.
+    """
+    elements = history.accepted_elements(read_table(spark, root, "snapshot_docs"))
+    entities, kids = merge.merge_all(None, {}, elements)
+    return reports.top_k(gold.entity_statistics(entities, kids["power"], kids["gadget"]), 10)
+
+
+def silver_reconcile_state(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the stored heroes with the rows a replay of the whole history gives.
+
+    One row per id found in either: status is 'match', 'differs' (with the
+    differing columns), 'only_stored' or 'only_history'. Loads that were
+    skipped, applied out of order or edited by hand show up here.
+    """
+    stored = read_table(spark, root, "heroes")
+    elements = history.accepted_elements(read_table(spark, root, "snapshot_docs"))
+    rebuilt = merge.merge_elements(None, elements)
+    cols = ["name", "tier", "category", "created_at", "updated_at"]
+    a = stored.select("id", *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_s"))
+    b = rebuilt.select("id", *[F.col(c).alias(f"h_{c}") for c in cols], F.lit(True).alias("_h"))
+    j = a.join(b, "id", "full")
+    diffs = F.array_compact(
+        F.array(*[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"h_{c}")), F.lit(c)) for c in cols])
+    )
+    status = (
+        F.when(F.col("_h").isNull(), F.lit("only_stored"))
+        .when(F.col("_s").isNull(), F.lit("only_history"))
+        .when(F.size(diffs) > 0, F.lit("differs"))
+        .otherwise(F.lit("match"))
+    )
+    return j.select(
+        "id",
+        status.alias("status"),
+        F.when(F.col("_s").isNotNull() & F.col("_h").isNotNull(), diffs).otherwise(F.array().cast("array<string>")).alias("differing"),
+    )

@@ -141,3 +141,39 @@ def test_flatten_counts(spark, root):
     assert silver.silver_flatten_entities(spark, root).count() == n_el
     n_p = sum(len(brute.children(e, "power")) for _, _, lst, _ in s["pages"] for e in lst)
     assert silver.silver_flatten_powers(spark, root).count() == n_p
+
+
+def test_top10_from_history_matches_replayed_tables(spark, root):
+    from strata.plans import gold as gold_jobs
+
+    e, c = brute.replay(brute.load(root, "snapshot_docs"))
+    total = {
+        i: len({k for k, v in c["power"].items() if v["entity_id"] == i}) + len({k for k, v in c["gadget"].items() if v["entity_id"] == i})
+        for i in e
+    }
+    import unicodedata
+
+    def fold(s):
+        return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.category(ch).startswith("M")).lower()
+
+    ranked = sorted(e.values(), key=lambda r: (-total[r["id"]], fold(r["name"]), r["name"], r["id"]))[:10]
+    got = rows_of(gold_jobs.gold_top10_from_history(spark, root))
+    assert got == [(i + 1, r["id"], r["name"], total[r["id"]]) for i, r in enumerate(ranked)]
+
+
+def test_reconcile_state(spark, root):
+    from strata.plans import gold as gold_jobs
+
+    e, _ = brute.replay(brute.load(root, "snapshot_docs"))
+    stored = {r["id"]: r for r in brute.load(root, "heroes")}
+    cols = ["name", "tier", "category", "created_at", "updated_at"]
+    expected = []
+    for i in set(e) | set(stored):
+        if i not in e:
+            expected.append((i, "only_stored", ()))
+        elif i not in stored:
+            expected.append((i, "only_history", ()))
+        else:
+            d = tuple(c for c in cols if e[i][c] != stored[i][c])
+            expected.append((i, "differs" if d else "match", d))
+    same(rows_of(gold_jobs.silver_reconcile_state(spark, root)), expected)
