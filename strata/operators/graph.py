@@ -5,8 +5,8 @@ id; each round, every edge offers the smaller label of its two ends to both,
 each node keeps the smallest offer, and then takes its label's label. Labels
 only decrease, so the loop stops when a round changes nothing; pointer
 jumping makes that O(log diameter) rounds on long paths. Each round is
-checkpointed to the shared checkpoint folder, so lineage never grows and a
-lost executor costs one round at most.
+materialised on shared storage (the checkpoint folder), so lineage never
+grows and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import cut_lineage
+
 MAX_ROUNDS = 64
 
 
@@ -32,11 +34,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     )
-    undirected = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = (
-        undirected.groupBy(F.col("a").alias("node"))
-        .agg(F.least(F.min("b"), F.col("a")).alias("label"))
-        .checkpoint()
+    undirected = cut_lineage(both.where(F.col("a") != F.col("b")).distinct(), "edges")
+    labels = cut_lineage(
+        undirected.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label")),
+        "labels",
     )
     for _ in range(max_rounds):
         offers = (
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             best.select(F.col("node").alias("label"), F.col("label").alias("up")), "label", "left"
         )
         nxt = hop.select("node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
-        nxt = nxt.checkpoint()
+        nxt = cut_lineage(nxt, "labels")
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         )

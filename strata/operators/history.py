@@ -22,6 +22,7 @@ from strata.operators.flatten import (
     snapshot_verdicts,
 )
 from strata.operators.merge import VALUE_COLUMNS, flag_versions, same_values, snapshot_winners
+from strata.session import cut_lineage
 from strata.sources.snapshots import PAGE_COLUMNS
 from strata.spec import (
     CHILD_KINDS,
@@ -170,7 +171,7 @@ def diff_snapshots(
     """
     winners = snapshot_winners(elements).select("id", "snapshot_id", *VALUE_COLUMNS)
     if checkpoint:
-        winners = winners.checkpoint()
+        winners = cut_lineage(winners, "winners")
     s = seq.select("snapshot_id", "prev_snapshot_id", "source", "extracted_at")
     if targets is not None:
         s = s.join(targets, "snapshot_id", "left_semi")
@@ -205,7 +206,7 @@ def entity_changes(docs: DataFrame) -> DataFrame:
 
     Snapshots with a non-object page are left out of the sequence.
     """
-    keep = object_snapshots(docs).checkpoint()
+    keep = cut_lineage(object_snapshots(docs), "object_snapshots")
     seq = snapshot_sequence(docs, keep)
     elements = history_elements(docs, VERSION_DDL).join(keep, "snapshot_id", "left_semi")
     return diff_snapshots(elements, seq)

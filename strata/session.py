@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in the package: ANSI semantics, UTC wall time,
 # adaptive execution with partition coalescing and skew-join splitting.
@@ -36,16 +38,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def warehouse_root(spark: SparkSession) -> str:
     """Folder where jobs write their tables.
 
-    ``spark.strata.warehouse`` wins; otherwise a ``strata`` folder inside the
-    shared checkpoint folder. Both must live on storage every executor sees.
+    ``spark.strata.warehouse`` wins; then a ``strata`` folder inside the
+    shared checkpoint folder; then one inside Spark's managed-table location
+    (``spark.sql.warehouse.dir``). All must live on storage every executor
+    sees, as they do on a configured cluster.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "no shared storage configured: set spark.checkpoint.dir "
-            f"or {WAREHOUSE_CONF} before running a job that writes"
-        )
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/strata"
+
+
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` on shared storage and return a frame reading it.
+
+    The rows are written as a Parquet table in the shared checkpoint folder
+    (or the warehouse folder when none is named) and read back, which ends
+    the lineage and survives the loss of executors. A file scan, unlike an
+    RDD checkpoint, keeps column pruning, filter pushdown and size
+    statistics for the plans built on top, and self-joins plan cleanly.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark) or warehouse_root(spark)
+    path = f"{base.rstrip('/')}/strata-lineage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from strata.session import configure
+from strata.session import checkpoint_dir, configure
 
 
 def _data_dir() -> str:
@@ -28,11 +28,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not checkpoint_dir(session):
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     configure(session)
     yield session
     session.stop()
