@@ -11,7 +11,6 @@ import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans.landing import SnapshotHistory
 from strata.session import warehouse_root

@@ -19,7 +19,7 @@ from strata.operators import gold, history, merge
 from strata.operators.flatten import count_bad_elements, explode_elements, parse_pages
 from strata.sources.snapshots import PAGE_COLUMNS
 from strata.sources.tables import VersionedTables
-from strata.spec import CHILD_KINDS, SNAPSHOT_DDL
+from strata.spec import SNAPSHOT_DDL
 from strata.streaming.state import EpochTable, stream_path
 
 

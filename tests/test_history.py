@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import history
 from strata.plans import bronze, silver
 from strata.sources.tables import VersionedTables, read_table
 

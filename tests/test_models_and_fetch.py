@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from strata.operators import gold, models
+from strata.operators import models
 from strata.sources import fetch, landing
 
 from .compare import rows_of

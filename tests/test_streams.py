@@ -5,7 +5,6 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import landing as landing_jobs
 from strata.sources import landing
 from strata.sources.tables import read_table, table_path
 from strata.streaming import snapshots
