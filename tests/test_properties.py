@@ -50,7 +50,7 @@ FEED = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(FEED)
 def test_replay_equals_sequential_loads(spark, feed):
     rows = []
