@@ -212,12 +212,15 @@ def entity_changes(docs: DataFrame) -> DataFrame:
     return diff_snapshots(elements, seq)
 
 
-def child_appearances(docs: DataFrame) -> DataFrame:
+def child_appearances(docs: DataFrame, parent_id: bool = True) -> DataFrame:
     """kind, child_id, entity_id, name and ordering columns of every child sighting.
 
-    Only children with an integer id under an element with an integer id.
+    Only children with an integer id; with ``parent_id`` also only under an
+    element with an integer id.
     """
-    elements = history_elements(docs, CHILD_REF_DDL).where(F.col("e").getField("id").isNotNull())
+    elements = history_elements(docs, CHILD_REF_DDL)
+    if parent_id:
+        elements = elements.where(F.col("e").getField("id").isNotNull())
     keep = ["snapshot_id", "part_no", "extracted_at", "pos"]
     rows = explode_all_children(elements, keep)
     return rows.select(
@@ -257,7 +260,7 @@ def child_parent_moves(docs: DataFrame) -> DataFrame:
 
 def child_renames(docs: DataFrame) -> DataFrame:
     """Children with two or more distinct names: first and last name, name count."""
-    a = child_appearances(docs).where(F.col("name").isNotNull())
+    a = child_appearances(docs, parent_id=False).where(F.col("name").isNotNull())
     order = F.struct("extracted_at", "snapshot_id", "part_no", "pos", "child_pos")
     g = a.groupBy("kind", "child_id").agg(
         F.min_by("name", order).alias("first_name"),

@@ -213,18 +213,18 @@ def entity_changes(docs):
     return out
 
 
-def appearances(docs):
+def appearances(docs, parent_id=True):
     """(kind, child_id, entity_id, name, order) of children with integer ids."""
     out = []
     for sid, s in snapshots(docs).items():
         for part, ok, lst, _ in s["pages"]:
             for pos, e in enumerate(lst):
-                if not isinstance(e, dict) or not is_int(e.get("id")):
+                if not isinstance(e, dict) or (parent_id and not is_int(e.get("id"))):
                     continue
                 for kind in KINDS:
                     for cpos, c in enumerate(children(e, kind)):
                         if isinstance(c, dict) and is_int(c.get("id")):
-                            out.append((kind, c["id"], e["id"], text(c.get("name")), (s["extracted_at"], sid, part, pos, cpos)))
+                            out.append((kind, c["id"], e.get("id"), text(c.get("name")), (s["extracted_at"], sid, part, pos, cpos)))
     return out
 
 
@@ -246,7 +246,7 @@ def child_parent_moves(docs):
 
 def child_renames(docs):
     by = defaultdict(list)
-    for kind, cid, _, name, order in appearances(docs):
+    for kind, cid, _, name, order in appearances(docs, parent_id=False):
         if name is not None:
             by[(kind, cid)].append((order, name))
     out = []
