@@ -198,7 +198,7 @@ def commit_merge(
     """
     flagged = history.flagged_elements(docs).persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = history.verdicts_of(flagged)
-    elements = history.accepted_of(flagged, verdicts)
+    elements = history.collapse_copies(history.accepted_of(flagged, verdicts), docs)
     try:
         merged, kids = merge.merge_all(entities, children, elements)
         tables = {
@@ -224,7 +224,8 @@ def state_as_of(docs: DataFrame, as_of) -> DataFrame:
     """Entity state from the snapshots extracted at or before ``as_of``."""
     ts = ts_literal(as_of)
     past = docs.where(F.col("extracted_at") <= ts)
-    return merge.merge_elements(None, history.accepted_elements(past, ddl=VERSION_DDL))
+    elements = history.collapse_copies(history.accepted_elements(past, ddl=VERSION_DDL), past)
+    return merge.merge_elements(None, elements)
 
 
 def silver_state_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:

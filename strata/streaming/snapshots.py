@@ -74,7 +74,7 @@ class StreamingSilver:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         touched = self.log.record(batch, epoch)
-        elements = self.log.elements.read()
+        elements = history.collapse_copies(self.log.elements.read(), self.log.flags.read())
         verdicts = self.log.verdicts()
         accepted = elements.join(verdicts.where("loadable").select("snapshot_id"), "snapshot_id", "left_semi")
         mentioned = elements.join(touched, "snapshot_id", "left_semi")
