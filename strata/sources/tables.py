@@ -108,3 +108,21 @@ class VersionedTables:
     def has(self, name: str, version: int | None = None) -> bool:
         v = self.latest() if version is None else version
         return v is not None and self._fs.exists(f"{self._version_dir(v)}/{name}")
+
+
+def empty_layers(spark: SparkSession) -> dict[str, DataFrame]:
+    """Typed, empty bronze and silver tables for a new feed."""
+    from strata.spec import CHILD_TABLE_DDL, ENTITY_DDL, SNAPSHOT_DDL
+
+    return {
+        "snapshot_docs": spark.createDataFrame([], SNAPSHOT_DDL),
+        "heroes": spark.createDataFrame([], ENTITY_DDL),
+        "hero_powers": spark.createDataFrame([], CHILD_TABLE_DDL),
+        "hero_gadgets": spark.createDataFrame([], CHILD_TABLE_DDL),
+    }
+
+
+def create_layers(spark: SparkSession, root: str) -> None:
+    """Write the empty layer tables as ``<root>/<table>.parquet``; existing tables are an error."""
+    for name, df in empty_layers(spark).items():
+        df.write.mode("errorifexists").parquet(table_path(root, name))
