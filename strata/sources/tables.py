@@ -9,6 +9,8 @@ version. This assumes one writer per store.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -84,15 +86,24 @@ class VersionedTables:
         names = [n for n in self._fs.list_dirs(self.root) if n.startswith("v=")]
         return max([int(n[2:]) for n in names], default=0) + 1
 
-    def commit(self, tables: dict[str, DataFrame]) -> int:
+    def commit(self, tables: dict[str, DataFrame], parallel: int = 4) -> int:
         """Write every table, then mark the version committed; returns it.
 
-        A failure part-way leaves an uncommitted folder that readers ignore.
+        The tables are independent writes, so up to ``parallel`` of them are
+        submitted at once and Spark runs their jobs side by side on the same
+        executors. A failure part-way leaves an uncommitted folder that
+        readers ignore.
         """
         version = self._next_version()
         base = self._version_dir(version)
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for f in [pool.submit(write, item) for item in tables.items()]:
+                f.result()
         self._fs.touch(f"{base}/{self.MARKER}")
         return version
 
