@@ -363,3 +363,21 @@ def field_inventory(docs):
                 a[2] = min(a[2], d["extracted_at"])
                 a[3] = max(a[3], d["extracted_at"])
     return [(s, f, *v) for (s, f), v in acc.items()]
+
+
+def flatten(docs, sid, kind=None):
+    """Flattened rows of one snapshot: entities, or the children of ``kind``."""
+    s = snapshots([d for d in docs if d["snapshot_id"] == sid])[sid]
+    out = []
+    for part, ok, lst, _ in s["pages"]:
+        for pos, e in enumerate(lst):
+            e = e if isinstance(e, dict) else {}
+            eid = e.get("id") if is_int(e.get("id")) else None
+            if kind is None:
+                out.append((sid, part, pos, eid, text(e.get("name")), sub_name(e, "rarity"), sub_name(e, "class")))
+                continue
+            for cpos, c in enumerate(children(e, kind)):
+                c = c if isinstance(c, dict) else {}
+                cid = c.get("id") if is_int(c.get("id")) else None
+                out.append((sid, part, pos, cpos, cid, eid, text(c.get("name")), text(c.get("description"))))
+    return out

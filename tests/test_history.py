@@ -132,14 +132,18 @@ def test_check_columns_on_flagged_snapshots(spark, root):
         same(got, brute.violations(docs, sid))
 
 
-def test_flatten_counts(spark, root):
+def test_flatten_rows(spark, root):
     docs = brute.load(root, "snapshot_docs")
-    sid = brute.latest_sid(docs)
-    s = brute.snapshots([d for d in docs if d["snapshot_id"] == sid])[sid]
-    n_el = sum(len(lst) for _, _, lst, _ in s["pages"])
-    assert silver.silver_flatten_entities(spark, root).count() == n_el
-    n_p = sum(len(brute.children(e, "power")) for _, _, lst, _ in s["pages"] for e in lst)
-    assert silver.silver_flatten_powers(spark, root).count() == n_p
+    snaps = brute.snapshots(docs)
+    odd = {d["snapshot_id"] for d in docs if any(v[0] != "page" for v in brute.violations(docs, d["snapshot_id"]))}
+    for sid in sorted(odd | set(sorted(s for s, v in snaps.items() if v["objects"])[-3:]) | {brute.latest_sid(docs)}):
+        if not snaps[sid]["objects"]:
+            with pytest.raises(ValueError):
+                silver.silver_flatten_entities(spark, root, sid)
+            continue
+        same(rows_of(silver.silver_flatten_entities(spark, root, sid)), brute.flatten(docs, sid))
+        same(rows_of(silver.silver_flatten_powers(spark, root, sid)), brute.flatten(docs, sid, "power"))
+        same(rows_of(silver.silver_flatten_gadgets(spark, root, sid)), brute.flatten(docs, sid, "gadget"))
 
 
 def test_top10_from_history_matches_replayed_tables(spark, root):
