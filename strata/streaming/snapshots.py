@@ -12,6 +12,7 @@ the batch replay, and replaying an epoch after a failure is harmless.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +76,13 @@ class StreamingSilver:
     def process(self, batch: DataFrame, epoch: int) -> None:
         touched = self.log.record(batch, epoch)
         elements = history.collapse_copies(self.log.elements.read(), self.log.flags.read())
+        elements = elements.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._update(elements, touched)
+        finally:
+            elements.unpersist()
+
+    def _update(self, elements: DataFrame, touched: DataFrame) -> None:
         verdicts = self.log.verdicts()
         accepted = elements.join(verdicts.where("loadable").select("snapshot_id"), "snapshot_id", "left_semi")
         mentioned = elements.join(touched, "snapshot_id", "left_semi")
@@ -87,6 +95,7 @@ class StreamingSilver:
         if latest is not None:
             old = self.store.read("heroes", latest).join(ids, "id", "left_anti")
             entities = old.unionByName(entities.select(*old.columns))
+        entities = entities.persist(StorageLevel.MEMORY_AND_DISK)
         tables["heroes"] = entities
         for kind, name in (("power", "hero_powers"), ("gadget", "hero_gadgets")):
             kid_ids = merge.child_candidates(mentioned, kind).select("id").distinct()
@@ -98,14 +107,14 @@ class StreamingSilver:
                 fresh = old.unionByName(fresh.select(*old.columns))
             tables[name] = fresh
         tables["skipped"] = verdicts.where(~F.col("loadable")).select("snapshot_id")
-        version = self.store.commit(tables)
-        counts = gold.dimension_counts(self.store.read("heroes", version), "category")
-        self.store_counts(counts, version)
-
-    def store_counts(self, counts: DataFrame, version: int) -> None:
-        counts.select(
+        counts = gold.dimension_counts(entities, "category")
+        tables["category_counts"] = counts.select(
             F.coalesce("label", F.lit("Unknown")).alias("category"), "entity_count"
-        ).write.mode("overwrite").parquet(f"{self.store.root}/v={version:08d}/category_counts")
+        )
+        try:
+            self.store.commit(tables)
+        finally:
+            entities.unpersist()
 
     def heroes(self) -> DataFrame:
         return self.store.read("heroes")

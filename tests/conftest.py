@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.strata.warehouse", f"{scratch}/warehouse-strata")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
