@@ -40,16 +40,35 @@ def dimension_members(entities: DataFrame, col: str) -> DataFrame:
 
     members joins every name of the group with ', ', ordered by the case- and
     accent-free name and then by code points; duplicates are kept and the
-    list is never cut. The list is one value, so a group's names meet in
-    one task; the count comes from the same partial aggregation.
+    list is never cut. The ordering is a range-partitioned shuffle on
+    (group, folded name, name), so a large group is spread over several
+    tasks; each task joins its slice of every group into one chunk, and the
+    final aggregate only concatenates a group's chunks in partition order.
+    The members value itself is one string per group.
     """
-    pairs = F.struct(accent_case_key(F.col("name")).alias("k"), F.col("name").alias("v"))
-    g = entities.groupBy(group_key(F.col(col)).alias("_key")).agg(
-        F.min(col).alias("label"),
-        F.count(F.lit(1)).alias("entity_count"),
-        F.collect_list(pairs).alias("_pairs"),
+    keyed = entities.select(
+        group_key(F.col(col)).alias("_key"),
+        F.col(col).alias("_raw"),
+        accent_case_key(F.col("name")).alias("_k"),
+        F.col("name").alias("_v"),
     )
-    return g.select("_key", "label", "entity_count", _join_sorted(F.col("_pairs")).alias("members"))
+    ranged = keyed.repartitionByRange("_key", "_k", "_v").withColumn("_part", F.spark_partition_id())
+    chunks = ranged.groupBy("_key", "_part").agg(
+        F.min("_raw").alias("_label"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count("_v").alias("_named"),
+        F.collect_list(F.struct(F.col("_k").alias("k"), F.col("_v").alias("v"))).alias("_pairs"),
+    )
+    chunks = chunks.select(
+        "_key", "_part", "_label", "_n",
+        F.when(F.col("_named") > 0, _join_sorted(F.col("_pairs"))).alias("_chunk"),
+    )
+    g = chunks.groupBy("_key").agg(
+        F.min("_label").alias("label"),
+        F.sum("_n").alias("entity_count"),
+        F.collect_list(F.struct(F.col("_part").alias("k"), F.col("_chunk").alias("v"))).alias("_parts"),
+    )
+    return g.select("_key", "label", "entity_count", _join_sorted(F.col("_parts")).alias("members"))
 
 
 def by_category(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
