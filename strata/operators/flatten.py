@@ -1,7 +1,7 @@
 """Parsing pages and flattening them into entity and child rows.
 
-A page is accepted as a JSON object when ``json_object_keys`` can read its
-top level (truncated text and array roots give NULL). Its ``list`` is parsed
+A page is accepted as a JSON object when its whole text is one JSON object
+(``is_json_object``: truncated text, array roots and trailing text fail). Its ``list`` is parsed
 with ``from_json`` against a schema holding only the fields the engine
 reads; a field that is missing, null or of another JSON type becomes NULL,
 so a quoted id is NULL. Rows are produced with ``posexplode`` so that every
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.documents import is_json_object
 from strata.spec import CHILD_KINDS, NAME_LIMIT, PAGE_DDL, RULES_DDL
 
 
@@ -21,7 +22,7 @@ def parse_pages(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
 
     ``ddl`` is the page schema; pass a narrower one when fewer fields are read.
     """
-    is_object = F.json_object_keys("payload").isNotNull()
+    is_object = is_json_object("payload")
     items = F.when(is_object, F.from_json("payload", ddl).getField("list"))
     return pages.withColumns({"is_object": is_object, "items": items})
 
@@ -151,7 +152,7 @@ def flatten_children(pages: DataFrame, kind: str) -> DataFrame:
 def require_objects(pages: DataFrame) -> None:
     """Raise if any page is not a JSON object (one cheap pass over the pages)."""
     bad = (
-        pages.where(F.json_object_keys("payload").isNull())
+        pages.where(~is_json_object("payload"))
         .select("snapshot_id", "part_no")
         .limit(5)
         .collect()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.documents import is_json_object
 from strata.operators.flatten import (
     count_bad_elements,
     is_bad,
@@ -49,7 +50,7 @@ def verdicts(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
 
 def object_snapshots(docs: DataFrame) -> DataFrame:
     """snapshot_id of snapshots whose pages all parse as JSON objects."""
-    pages = docs.select("snapshot_id", F.json_object_keys("payload").isNotNull().alias("ok"))
+    pages = docs.select("snapshot_id", is_json_object("payload").alias("ok"))
     return pages.groupBy("snapshot_id").agg(F.bool_and("ok").alias("ok")).where("ok").select(
         "snapshot_id"
     )
@@ -404,7 +405,7 @@ def field_inventory(docs: DataFrame) -> DataFrame:
     mapped = docs.select(
         *PAGE_META,
         F.when(
-            F.json_object_keys("payload").isNotNull(),
+            is_json_object("payload"),
             F.from_json("payload", "struct<list: array<map<string,string>>>").getField("list"),
         ).alias("items"),
     )

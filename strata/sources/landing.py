@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.documents import is_json_object
+
 
 def usable(col_status: str = "http_status", col_body: str = "body"):
     """True for an attempt with status 200 and a JSON-object body."""
-    return (F.col(col_status) == 200) & F.json_object_keys(F.col(col_body)).isNotNull()
+    return (F.col(col_status) == 200) & is_json_object(col_body)
 
 
 def attempts(landing: DataFrame) -> DataFrame:
