@@ -146,7 +146,16 @@ class StreamingChanges:
             nxt.select("snapshot_id").unionByName(nxt.select(F.col("_next").alias("snapshot_id")))
             .where(F.col("snapshot_id").isNotNull()).distinct()
         )
-        elements = self.log.elements.read().join(kept.select("snapshot_id"), "snapshot_id", "left_semi")
+        # A target's diff reads only its own rows and its predecessor's, so the
+        # winners are built for a set bounded by the batch, not the history.
+        pairs = seq.join(targets, "snapshot_id", "left_semi")
+        needed = (
+            pairs.select("snapshot_id")
+            .unionByName(pairs.select(F.col("prev_snapshot_id").alias("snapshot_id")))
+            .where(F.col("snapshot_id").isNotNull())
+            .distinct()
+        )
+        elements = self.log.elements.read().join(needed, "snapshot_id", "left_semi")
         fresh = history.diff_snapshots(elements, seq, targets)
         latest = self.store.latest()
         if latest is not None:
