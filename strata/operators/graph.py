@@ -1,12 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with its own
-id; each round, every edge offers the smaller label of its two ends to both,
-each node keeps the smallest offer, and then takes its label's label. Labels
-only decrease, so the loop stops when a round changes nothing; pointer
-jumping makes that O(log diameter) rounds on long paths. Each round is
-materialised on shared storage (the checkpoint folder), so lineage never
-grows and a lost executor costs one round at most.
+Alternates large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond"): each step hangs nodes on smaller
+neighbours until every component is a star around its smallest node. The
+number of rounds grows with the logarithm of the graph, long chains included,
+and no round holds more edges than the graph plus its nodes. Each round is
+written to the checkpoint folder and the one before it removed, so lineage
+never grows and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import cut_lineage
-
-MAX_ROUNDS = 64
+from strata.session import cut_lineage, drop_lineage
 
 
 def star_edges(memberships: DataFrame, group_cols: list[str], node_col: str) -> DataFrame:
@@ -29,36 +27,55 @@ def star_edges(memberships: DataFrame, group_cols: list[str], node_col: str) ->
     return m.join(hubs, group_cols).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """node, component (smallest node id of its component) for nodes with an edge."""
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    current = cut_lineage(_downward(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), "edges")
+    state = _fingerprint(current)
+    while True:
+        following = cut_lineage(_small_star(_large_star(current)), "edges")
+        before, state = state, _fingerprint(following)
+        drop_lineage(current)
+        current = following
+        if state == before:
+            break
+    # Every edge now leads from a node to the root of its component.
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _downward(pairs: DataFrame) -> DataFrame:
+    """Distinct edges with the larger node first, without loops and nulls."""
+    return (
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest neighbour, or on itself if it is smaller."""
+    ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = ends.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("least"))
+    return (
+        edges.join(least, F.col("b") == F.col("hub"))
+        .select("a", F.least("b", "least").alias("b"))
+        .distinct()
     )
-    undirected = cut_lineage(both.where(F.col("a") != F.col("b")).distinct(), "edges")
-    labels = cut_lineage(
-        undirected.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label")),
-        "labels",
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    least = edges.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("least"))
+    moved = edges.join(least, F.col("a") == F.col("hub")).where(F.col("b") != F.col("least"))
+    return (
+        moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
+        .unionByName(least.select(F.col("hub").alias("a"), F.col("least").alias("b")))
+        .distinct()
     )
-    for _ in range(max_rounds):
-        offers = (
-            undirected.join(labels.withColumnRenamed("node", "a"), "a")
-            .select(F.col("b").alias("node"), "label")
-        )
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.alias("x").join(
-            best.select(F.col("node").alias("label"), F.col("label").alias("up")), "label", "left"
-        )
-        nxt = hop.select("node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
-        nxt = cut_lineage(nxt, "labels")
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

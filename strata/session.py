@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ RECOMMENDED_CONF = {
 
 WAREHOUSE_CONF = "spark.strata.warehouse"
 
+# The folder behind each frame that cut_lineage returned in this process.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on (UTC, AQE, partial JSON)."""
@@ -63,4 +67,14 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     base = checkpoint_dir(spark) or warehouse_root(spark)
     path = f"{base.rstrip('/')}/strata-lineage/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def drop_lineage(table: DataFrame) -> None:
+    """Remove the folder that ``cut_lineage`` wrote for ``table``, once no later step reads it."""
+    path = _written.pop(table)
+    context = table.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -38,3 +38,11 @@ def test_components_of_chains_stars_and_kinds(spark):
         pairs.setdefault((kind, child), set()).add(ent)
     links = [(min(s), x) for s in pairs.values() for x in s if x != min(s)]
     same(rows_of(comps.select("node", "component", "component_size")), union_find(links))
+
+
+def test_long_chain_with_two_low_ends_settles(spark):
+    # Node numbers fall towards both ends, so two roots compete for the chain.
+    order = list(range(699, 0, -2)) + list(range(0, 700, 2))
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    labels = {r["node"]: r["component"] for r in graph.connected_components(edges).collect()}
+    assert labels == dict.fromkeys(order, 0)
