@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.members import split_by_members
 from strata.llm.minhash import band_keys, set_key, shingle_set, signature
 from strata.llm.words import hash_table, slices
 from strata.operators.graph import connected_components
@@ -184,8 +185,9 @@ def _exact_links(texts: DataFrame, coarse: DataFrame, shingle_words: int, simila
         F.greatest("block", "other").alias("high"),
     )
     keys = ["component", "low", "high"]
+    clustered, _ = split_by_members(texts, "id", coarse, "node")
     return (
-        placed.join(texts, "id")
+        placed.join(clustered, "id")
         .select(*keys, "id", "text")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
