@@ -9,8 +9,24 @@ from pyspark.sql import functions as F
 PLACES = 2**26
 
 
-def _place(id_col: str) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(PLACES)) + 1
+def _place(key: Column) -> Column:
+    """The place of a long hash, from 1."""
+    return F.pmod(key, F.lit(PLACES)) + 1
+
+
+def _bitmaps(members: DataFrame, key: Column) -> DataFrame:
+    """At most PLACES / 32768 rows of 4 KB: the places that members take."""
+    return members.groupBy(F.bitmap_bucket_number(_place(key)).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(_place(key))).alias("_bits")
+    )
+
+
+def member_bits(members: DataFrame, key: Column) -> bytes:
+    """One bit for each place, set where a member's hash ``key`` falls; the lowest bit of a byte comes first."""
+    out = bytearray(PLACES // 8)
+    for bucket, bits in _bitmaps(members, key).collect():
+        out[(bucket - 1) * len(bits) : bucket * len(bits)] = bits
+    return bytes(out)
 
 
 def split_by_members(rows: DataFrame, id_col: str, members: DataFrame, member_col: str) -> tuple[DataFrame, DataFrame]:
@@ -20,15 +36,11 @@ def split_by_members(rows: DataFrame, id_col: str, members: DataFrame, member_co
     the more of them, so an exact join must follow. Rows with a null id are in
     the second part.
     """
-    place = _place(member_col)
-    bitmaps = members.where(F.col(member_col).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")
-    )
-    at = F.bitmap_bit_position(_place(id_col))
+    bitmaps = _bitmaps(members.where(F.col(member_col).isNotNull()), F.xxhash64(member_col))
+    place = _place(F.xxhash64(id_col))
+    at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     held = F.col(id_col).isNotNull() & (F.getbit(byte, (at % 8).cast("int")) == 1)
-    # At most PLACES / 32768 rows of 4 KB.
-    marked = rows.join(
-        F.broadcast(bitmaps), F.bitmap_bucket_number(_place(id_col)) == F.col("_bucket"), "left"
-    ).withColumn("_held", F.coalesce(held, F.lit(False)))
+    # The broadcast side is bounded by the number of places.
+    marked = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("_bucket"), "left").withColumn("_held", F.coalesce(held, F.lit(False)))
     return tuple(marked.where(part).drop("_bucket", "_bits", "_held") for part in (F.col("_held"), ~F.col("_held")))
