@@ -167,6 +167,17 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str, text_col: str, **rules) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns as they were.
+
+    Rows without an id stay, and rows that repeat a kept id stay too.
+    """
+    groups = near_duplicates(docs, id_col, text_col, **rules)
+    gone = cut_lineage(groups.where(~F.col("kept")).select(F.col(id_col).alias("_gone")).distinct(), "near-copies")
+    suspects, others = split_by_members(docs, id_col, gone, "_gone")
+    return suspects.join(gone, F.col(id_col) == F.col("_gone"), "left_anti").unionByName(others)
+
+
 def _exact_links(texts: DataFrame, coarse: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """Links between the texts of each coarse cluster, decided on their full shingle sets.
 

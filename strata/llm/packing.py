@@ -191,11 +191,32 @@ def pack_pieces(pieces: DataFrame, key: list[str], length_col: str = "length", w
     )
 
 
+def packed_sequences(docs: DataFrame, id_col: str, text_col: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training sequences: sequence_id, its pieces in order (id, start, offset, length) and their token ids.
+
+    ``ids`` holds little-endian unsigned 32-bit token ids, at most one window of them.
+    """
+    pieces = token_pieces(docs, id_col, text_col, tokenizer_spec(TOKENIZER, tokenizer_dir))
+    # Written once, so the number of a row is the same whenever it is read.
+    pieces = cut_lineage(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    placed = pack_pieces(pieces.drop("ids"), ["row"])
+    # A sequence has at most as many pieces as the window has tokens.
+    whole = placed.join(pieces.select("row", "ids"), "row").groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "id", "start", "length", "ids"))).alias("_all")
+    )
+    return whole.select(
+        "sequence_id",
+        F.transform("_all", lambda p: F.struct(p["id"].alias(id_col), p["start"].alias("start"), p["offset"].alias("offset"),
+                                               p["length"].alias("length"))).alias("pieces"),
+        F.aggregate("_all", F.lit(b""), lambda done, p: F.concat(done, p["ids"])).alias("ids"),
+    )
+
+
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     spec = tokenizer_spec(TOKENIZER, tokenizer_dir)
     pieces = token_pieces(read_table(spark, root, "documents"), "doc_id", "text", spec)
-    summed = cut_lineage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return pack_pieces(summed, ["id", "start"]).select(
+    summed = pieces.withColumns({"ids_crc32": F.crc32("ids"), "row": F.monotonically_increasing_id()}).drop("ids")
+    return pack_pieces(cut_lineage(summed, "pieces"), ["row"]).select(
         F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

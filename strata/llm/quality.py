@@ -72,8 +72,9 @@ class QualityModel:
     shift: float = 0.0
 
     def margin(self, indicators: np.ndarray) -> float:
-        """Unit-length indicators times weights, plus the bias."""
-        return float(self.weights[indicators].sum() / max(1, len(indicators)) ** 0.5 + self.bias)
+        """Indicators times weights, plus the bias; the indicators that have a weight are scaled to unit length."""
+        known = self.weights[indicators]
+        return float(known.sum() / max(1, np.count_nonzero(known)) ** 0.5 + self.bias)
 
     def score(self, indicators: np.ndarray) -> float:
         """The probability that a text is good."""
