@@ -127,7 +127,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str, text_col: str, dropped_
     )
     touched, others = split_by_members(docs, id_col, lost, "_lost_id")
     kept = F.filter(F.split(text_col, "\n", -1), lambda _, place: ~F.array_contains("_places", place))
-    cut = touched.join(lost, F.col(id_col) == F.col("_lost_id"), "left").withColumns({
+    # What documents lose grows with the corpus, so it is never broadcast, however small it is here.
+    cut = touched.join(lost.hint("merge"), F.col(id_col) == F.col("_lost_id"), "left").withColumns({
         text_col: F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
         dropped_col: F.coalesce(F.size("_places"), F.lit(0)).cast("long"),
     })
