@@ -1,23 +1,44 @@
-"""Checks on raw JSON documents, built from Spark's JSON functions."""
+"""Strict reading of raw JSON documents, built from Spark's variant functions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
-def is_json_object(col: Column | str) -> Column:
-    """True when the whole text is one JSON object, surrounding whitespace allowed.
+def json_document(col: Column | str) -> Column:
+    """The variant value of a text that is one JSON object, surrounding whitespace allowed; else NULL.
 
     Spark's JSON functions read the first value and ignore what follows, so
     ``{...} xyz`` alone would pass. Three conditions pin the text down: it
     starts with ``{``; wrapped in ``[...]`` it is an array of exactly one
     value; and placed as a field value in ``{"k":...}`` it still parses,
-    which rejects a stray ``]`` after the object. NULL and invalid text give
-    false. The checks run inside the JVM and short-circuit in order.
+    which rejects a stray ``]`` after the object. Single quotes are not JSON.
     """
     c = F.col(col) if isinstance(col, str) else col
-    starts = c.rlike(r"^\s*\{")
-    closed = F.json_object_keys(F.concat(F.lit('{"k":'), c, F.lit("}"))).isNotNull()
-    single = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(starts & closed & single, F.lit(False))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"k":'), c, F.lit("}"))).isNotNull()
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(c.rlike(r"^\s*\{") & closed & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def is_json_object(col: Column | str) -> Column:
+    """True when the whole text is one JSON object; NULL and invalid text give false."""
+    return json_document(col).isNotNull()
+
+
+def typed(value: Column, kind: DataType, path: str = "$") -> Column:
+    """What lies at ``path`` of a variant, as ``kind``.
+
+    A string or whole number that is missing, null or of another JSON type is
+    NULL. An array keeps every entry, and an entry that is not an object is a
+    struct of NULLs.
+    """
+    if isinstance(kind, StructType):
+        return F.struct(*[typed(value, f.dataType, f"{path}.{f.name}").alias(f.name) for f in kind])
+    if isinstance(kind, ArrayType):
+        return F.transform(F.try_variant_get(value, path, "array<variant>"), lambda x: typed(x, kind.elementType))
+    name = kind.simpleString()
+    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(found == name.upper(), F.try_variant_get(value, path, name))

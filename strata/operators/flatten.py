@@ -1,10 +1,10 @@
 """Parsing pages and flattening them into entity and child rows.
 
 A page is accepted as a JSON object when its whole text is one JSON object
-(``is_json_object``: truncated text, array roots and trailing text fail). Its ``list`` is parsed
-with ``from_json`` against a schema holding only the fields the engine
-reads; a field that is missing, null or of another JSON type becomes NULL,
-so a quoted id is NULL. Rows are produced with ``posexplode`` so that every
+(``json_document``: truncated text, array roots and trailing text fail). Of its
+``list`` only the fields that a job reads are taken; a field that is missing,
+null or of another JSON type becomes NULL, so a quoted id and a numeric name
+are NULL, and an entry that is not an object stays as an entry of NULLs. Rows are produced with ``posexplode`` so that every
 element and child keeps its 0-based position, which the merge order needs.
 """
 
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.functions.documents import is_json_object
+from strata.functions.documents import is_json_object, json_document, typed
 from strata.spec import CHILD_KINDS, NAME_LIMIT, PAGE_DDL, RULES_DDL
 
 
@@ -22,9 +23,11 @@ def parse_pages(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
 
     ``ddl`` is the page schema; pass a narrower one when fewer fields are read.
     """
-    is_object = is_json_object("payload")
-    items = F.when(is_object, F.from_json("payload", ddl).getField("list"))
-    return pages.withColumns({"is_object": is_object, "items": items})
+    entries = StructType.fromDDL(f"page: {ddl}")["page"].dataType["list"].dataType
+    parsed = pages.withColumn("_document", json_document("payload"))
+    return parsed.withColumns(
+        {"is_object": F.col("_document").isNotNull(), "items": typed(F.col("_document"), entries, "$.list")}
+    ).drop("_document")
 
 
 def is_bad(entry: Column, limit: int = NAME_LIMIT) -> Column:

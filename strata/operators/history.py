@@ -10,10 +10,10 @@ needs anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.documents import is_json_object
+from strata.functions.documents import is_json_object, json_document
 from strata.operators.flatten import (
     count_bad_elements,
     is_bad,
@@ -395,28 +395,25 @@ def source_freshness(docs: DataFrame) -> DataFrame:
 def field_inventory(docs: DataFrame) -> DataFrame:
     """Per (source, field): objects carrying the key, how many hold null, first/last seen.
 
-    Elements are parsed as maps so every key is visible; child arrays are
-    parsed from the element's raw value. One generator emits the objects of
-    an element (itself and its child entries), a second their keys, so each
-    page is parsed once. Copies of a page add identical rows, so per-page
-    counts are divided by the page's number of copies, which comes from the
-    metadata columns alone; every aggregate stays a plain partial sum.
+    Elements and child entries are read as maps so every key is visible, a
+    repeated key once. One generator emits the objects of an element (itself
+    and its child entries), a second their keys, so each page is parsed once.
+    Copies of a page add identical rows, so per-page counts are divided by the
+    page's number of copies, which comes from the metadata columns alone; every
+    aggregate stays a plain partial sum.
     """
-    mapped = docs.select(
-        *PAGE_META,
-        F.when(
-            is_json_object("payload"),
-            F.from_json("payload", "struct<list: array<map<string,string>>>").getField("list"),
-        ).alias("items"),
-    )
-    el = mapped.select(*PAGE_META, F.posexplode("items").alias("pos", "m")).where(F.col("m").isNotNull())
+    items = F.try_variant_get(json_document("payload"), "$.list", "array<variant>")
+    el = docs.select(*PAGE_META, F.posexplode(items).alias("pos", "e"))
+
+    def fields(entry: Column) -> Column:
+        return F.try_variant_get(entry, "$", "map<string,variant>")
 
     def tagger(prefix: str):
-        return lambda cm, i: F.struct(F.lit(prefix).alias("prefix"), i.alias("child_pos"), cm.alias("m"))
+        return lambda entry, i: F.struct(F.lit(prefix).alias("prefix"), i.alias("child_pos"), fields(entry).alias("m"))
 
-    objects = [F.array(F.struct(F.lit("entity.").alias("prefix"), F.lit(-1).alias("child_pos"), F.col("m").alias("m")))]
+    objects = [F.transform(F.array("e"), lambda e: F.struct(F.lit("entity.").alias("prefix"), F.lit(-1).alias("child_pos"), fields(e).alias("m")))]
     for kind, key in CHILD_KINDS.items():
-        arr = F.coalesce(F.from_json(F.col("m").getItem(key), "array<map<string,string>>"), F.array())
+        arr = F.coalesce(F.try_variant_get("e", f"$.{key}", "array<variant>"), F.array())
         objects.append(F.transform(arr, tagger(f"{kind}.")))
     objs = el.select(*PAGE_META, "pos", F.explode(F.concat(*objects)).alias("o")).where(
         F.col("o.m").isNotNull()
@@ -426,7 +423,7 @@ def field_inventory(docs: DataFrame) -> DataFrame:
         F.explode("o.m").alias("k", "v"),
     ).select(
         *PAGE_META, "pos", "child_pos",
-        F.concat("prefix", "k").alias("field"), F.col("v").isNull().alias("is_null"),
+        F.concat("prefix", "k").alias("field"), (F.col("v").isNull() | F.is_variant_null("v")).alias("is_null"),
     )
     copies = docs.groupBy("snapshot_id", "part_no").agg(F.count(F.lit(1)).alias("_copies"))
     per_page = rows.groupBy("snapshot_id", "part_no", "field").agg(

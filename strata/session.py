@@ -14,7 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.json.enablePartialResults": "true",
+    # A key that a JSON object repeats has its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 WAREHOUSE_CONF = "spark.strata.warehouse"
@@ -24,7 +25,7 @@ _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on (UTC, AQE, partial JSON)."""
+    """Apply the runtime settings the jobs rely on (UTC, AQE, repeated JSON keys)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark

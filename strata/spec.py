@@ -44,12 +44,11 @@ ELEMENT_DDL = (
     f"starPowers: array<{CHILD_DDL}>, gadgets: array<{CHILD_DDL}>>"
 )
 
-# Only the fields the engine reads; from_json skips everything else, which
-# keeps parsing cheap and makes unknown fields harmless.
+# Only the fields the engine reads; everything else in a page is ignored.
 PAGE_DDL = f"struct<list: array<{ELEMENT_DDL}>>"
 
-# Narrower page schemas for jobs that read fewer fields: from_json then
-# builds no values for the rest (long child descriptions in particular).
+# Narrower page schemas for jobs that read fewer fields: no values are built
+# for the rest (long child descriptions in particular).
 ENTITY_RULES_DDL = "struct<list: array<struct<id: bigint, name: string>>>"
 _CHILD_REF = "array<struct<id: bigint, name: string>>"
 RULES_DDL = (
