@@ -56,23 +56,15 @@ def object_snapshots(docs: DataFrame) -> DataFrame:
     )
 
 
-def has_copies(pages: DataFrame) -> bool:
-    """Whether some (snapshot_id, part_no) occurs more than once; reads the key columns only."""
-    dup = pages.groupBy("snapshot_id", "part_no").count().where(F.col("count") > 1)
-    return bool(dup.limit(1).count())
-
-
-def collapse_copies(elements: DataFrame, pages: DataFrame) -> DataFrame:
-    """Element rows with page copies collapsed, when the pages have copies.
+def collapse_copies(elements: DataFrame) -> DataFrame:
+    """Element rows with page copies collapsed.
 
     Copies give identical element rows, so the result never changes; what
     changes is skew. A page copied many times would otherwise put every
     copy of its elements into the same per-id task. The hash aggregate keeps
     one row per (snapshot_id, part_no, pos), merging copies before the
-    shuffle, and costs nothing when the metadata shows no copies.
+    shuffle.
     """
-    if not has_copies(pages):
-        return elements
     return elements.dropDuplicates(["snapshot_id", "part_no", "pos"])
 
 
@@ -134,7 +126,7 @@ def version_history(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     A version starts at an accepted snapshot whose winner differs byte-wise
     from the id's previous winner; valid_to is the next version's start.
     """
-    flagged = flag_versions(None, collapse_copies(accepted_elements(docs, limit, VERSION_DDL), docs))
+    flagged = flag_versions(None, collapse_copies(accepted_elements(docs, limit, VERSION_DDL)))
     starts = flagged.where("changed")
     w = Window.partitionBy("id").orderBy("extracted_at", "snapshot_id")
     return starts.select(

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from strata.functions.numeric import round_ratio
 from strata.functions.text import accent_case_key, group_key
 
-# Widest pivot the heatmap builds without being told its columns.
-MAX_PIVOT_COLUMNS = 1000
-
 
 def histogram(stats: DataFrame, measure: str) -> DataFrame:
     """(measure, entity_count) for every value of ``measure`` that occurs."""
@@ -93,21 +90,14 @@ def mean_by_tier_category(stats: DataFrame) -> DataFrame:
     )
 
 
-def heatmap_pivot(
-    means: DataFrame, categories: list[str] | None = None, max_columns: int = MAX_PIVOT_COLUMNS
-) -> DataFrame:
+def heatmap_pivot(means: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """One row per tier, one column per category (alphabetical); empty cells NULL.
 
     Without ``categories`` the column labels are discovered with a distinct
-    scan of the (small) mean table and refused beyond ``max_columns``.
+    scan of the (small) mean table.
     """
     if categories is None:
-        rows = (
-            means.select("category").distinct().orderBy("category").limit(max_columns + 1).collect()
-        )
-        categories = [r["category"] for r in rows]
-        if len(categories) > max_columns:
-            raise ValueError(f"more than {max_columns} categories; pass them explicitly")
+        categories = [r["category"] for r in means.select("category").distinct().orderBy("category").collect()]
     return (
         means.groupBy("tier")
         .pivot("category", categories)

@@ -20,9 +20,10 @@ ACCURACY = 10_000
 
 
 def approx_distinct_entities(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """source, approx_entities: estimated distinct integer entity ids per source."""
-    rows = integer_id_elements(docs)
-    return rows.groupBy("source").agg(
+    """source, approx_entities: estimated distinct integer entity ids per source, 0 for one without any."""
+    rows = integer_id_elements(docs).select("source", "id")
+    sources = docs.select("source", F.lit(None).cast("long").alias("id")).distinct()
+    return rows.unionByName(sources).groupBy("source").agg(
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_entities")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from strata.plans.silver import load_snapshot, store_for
 from strata.session import warehouse_root
 from strata.sources import landing
 from strata.sources.snapshots import PAGE_COLUMNS, latest_snapshot_id, snapshot_pages
-from strata.sources.tables import _FileSystem, read_table
+from strata.sources.tables import _FileSystem, input_identity, read_table
 
 
 class SnapshotHistory:
@@ -49,22 +51,19 @@ class SnapshotHistory:
             df = df.unionByName(self.spark.read.parquet(*batches).select(*cols))
         return df
 
-    def append(self, rows: DataFrame, batch: str) -> bool:
-        """Append rows whose (snapshot_id, part_no) the history lacks; returns whether any were."""
-        path = f"{self.root}/appended/batch={batch}"
-        if self._fs.exists(f"{path}/_SUCCESS"):
-            return False
+    def append(self, rows: DataFrame) -> None:
+        """Append the rows whose (snapshot_id, part_no) the history lacks, in a folder of their own."""
+        path = f"{self.root}/appended/batch={uuid.uuid4().hex}"
         have = self.read().select("snapshot_id", "part_no")
         fresh = rows.join(have, ["snapshot_id", "part_no"], "left_anti")
         stamped = fresh.select(*PAGE_COLUMNS, F.localtimestamp().cast("timestamp_ntz").alias("created_at"))
-        stamped.write.mode("overwrite").parquet(path)
-        return True
+        stamped.write.parquet(path)
 
 
 def _history_for(spark: SparkSession, root: str) -> SnapshotHistory:
     from hashlib import sha1
 
-    digest = sha1(root.encode()).hexdigest()[:12]
+    digest = sha1(input_identity(spark, root).encode()).hexdigest()[:12]
     return SnapshotHistory(spark, f"{root.rstrip('/')}/snapshot_docs.parquet", f"{warehouse_root(spark)}/bronze/{digest}")
 
 
@@ -79,9 +78,7 @@ def _ingest(spark: SparkSession, root: str) -> tuple[DataFrame, SnapshotHistory]
     hist = _history_for(spark, root)
     base = read_table(spark, root, "snapshot_docs")
     rows = landing.complete_round_pages(fetches, base)
-    ids = sorted(r["snapshot_id"] for r in rows.select("snapshot_id").distinct().collect())
-    batch = "-".join(map(str, ids[:1] + ids[-1:])) + f"-{len(ids)}" if ids else "empty"
-    hist.append(rows, batch)
+    hist.append(rows)
     landing.quarantine(fetches, base).write.mode("overwrite").parquet(f"{hist.root}/quarantine")
     return rows, hist
 

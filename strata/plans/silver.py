@@ -26,7 +26,7 @@ from strata.operators.flatten import (
 )
 from strata.session import warehouse_root
 from strata.sources.snapshots import latest_snapshot, latest_snapshot_id, snapshot_pages
-from strata.sources.tables import VersionedTables, read_table
+from strata.sources.tables import VersionedTables, input_identity, read_table
 from strata.spec import NAME_LIMIT, VERSION_DDL
 
 
@@ -41,8 +41,11 @@ class RejectedSnapshot(ValueError):
 
 
 def store_for(spark: SparkSession, job: str, *key: object) -> VersionedTables:
-    """The versioned store of ``job`` for the given inputs, under the warehouse."""
-    digest = hashlib.sha1("|".join(map(str, key)).encode()).hexdigest()[:12]
+    """The versioned store of ``job`` for the given inputs, under the warehouse.
+
+    ``key`` starts with the folder of input tables; changed tables get a new store.
+    """
+    digest = hashlib.sha1("|".join(map(str, (input_identity(spark, str(key[0])), *key))).encode()).hexdigest()[:12]
     return VersionedTables(spark, f"{warehouse_root(spark)}/{job}/{digest}")
 
 
@@ -198,7 +201,7 @@ def commit_merge(
     """
     flagged = history.flagged_elements(docs).persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = history.verdicts_of(flagged)
-    elements = history.collapse_copies(history.accepted_of(flagged, verdicts), docs)
+    elements = history.collapse_copies(history.accepted_of(flagged, verdicts))
     try:
         merged, kids = merge.merge_all(entities, children, elements)
         tables = {
@@ -224,7 +227,7 @@ def state_as_of(docs: DataFrame, as_of) -> DataFrame:
     """Entity state from the snapshots extracted at or before ``as_of``."""
     ts = ts_literal(as_of)
     past = docs.where(F.col("extracted_at") <= ts)
-    elements = history.collapse_copies(history.accepted_elements(past, ddl=VERSION_DDL), past)
+    elements = history.collapse_copies(history.accepted_elements(past, ddl=VERSION_DDL))
     return merge.merge_elements(None, elements)
 
 

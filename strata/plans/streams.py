@@ -1,27 +1,27 @@
 """Streaming jobs: each drains its input as a stream and returns the maintained result.
 
 State (checkpoints, per-epoch rows, committed tables) lives under the
-warehouse folder, keyed by the input folder, so running a job again resumes
-from its checkpoint instead of starting over.
+warehouse folder, keyed by the input tables' files, so running a job again
+over the same tables resumes from its checkpoint, and changed tables start a
+state of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.landing import SnapshotHistory
 from strata.session import warehouse_root
-from strata.sources.tables import read_table, table_path
+from strata.sources.tables import input_identity, read_table, table_path
 from strata.spec import ENTITY_DDL
 from strata.streaming import snapshots
 from strata.streaming.landing import StreamingIngest
 
 
 def _state_root(spark: SparkSession, job: str, root: str) -> str:
-    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
+    digest = hashlib.sha1(input_identity(spark, root).encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/{job}/{digest}"
 
 
@@ -68,7 +68,7 @@ def stream_ingest_landing(spark: SparkSession, root: str) -> DataFrame:
     state = _state_root(spark, "stream_ingest_landing", root)
     history = SnapshotHistory(spark, table_path(root, "snapshot_docs"), f"{state}/history")
     proc = StreamingIngest(spark, state, read_table(spark, root, "snapshot_docs"), history)
-    proc.run(table_path(root, "fetch_landing"), run=str(int(time.time() * 1000)))
+    proc.run(table_path(root, "fetch_landing"), finished=True)
     appended = history.appended()
     if appended is None:
         return spark.createDataFrame(

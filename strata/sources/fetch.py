@@ -3,7 +3,7 @@
 The URI table is spread over the executors and each task fetches its own
 URIs inside ``mapInPandas``; the driver never sees a response. Every
 attempt becomes one landing row (status, content type, body, or a NULL
-status on a timeout or connection error), the same shape as the landing
+status where a URI is malformed or gives no answer), the same shape as the landing
 table, so fetched rounds go through the same completeness checks and
 ingest as any other landed crawl. Spark may rerun a task, so write the
 landing rows once and read them afterwards instead of fetching again.
@@ -12,6 +12,7 @@ landing rows once and read them afterwards instead of fetching again.
 from __future__ import annotations
 
 import datetime
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -24,17 +25,23 @@ from strata.spec import LANDING_DDL
 TIMEOUT_SECONDS = 30
 
 
+def _text(content: bytes) -> str | None:
+    """The content as UTF-8, or None if it is something else."""
+    try:
+        return content.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+
+
 def _fetch_one(uri: str, timeout: float) -> tuple[int | None, str | None, str | None]:
     try:
         with urllib.request.urlopen(uri, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
             ctype = resp.headers.get("Content-Type") if resp.headers else None
-            body = resp.read().decode("utf-8", errors="replace")
-            return status, ctype, body
+            return status, ctype, _text(resp.read())
     except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp else None
-        return err.code, err.headers.get("Content-Type") if err.headers else None, body
-    except (urllib.error.URLError, TimeoutError, OSError):
+        return err.code, err.headers.get("Content-Type") if err.headers else None, _text(err.read()) if err.fp else None
+    except (OSError, ValueError, http.client.HTTPException):
         return None, None, None
 
 

@@ -20,8 +20,9 @@ def usable(col_status: str = "http_status", col_body: str = "body"):
 
 
 def attempts(landing: DataFrame) -> DataFrame:
-    """Distinct attempts (repeated deliveries count once) with a ``usable`` flag."""
-    return landing.dropDuplicates(["fetch_id"]).withColumn("usable", F.coalesce(usable(), F.lit(False)))
+    """Distinct attempts (repeated deliveries count once) with a ``usable`` flag instead of the body."""
+    flagged = landing.withColumn("usable", F.coalesce(usable(), F.lit(False)))
+    return flagged.drop("body").dropDuplicates(["fetch_id"])
 
 
 def round_status(landing: DataFrame, docs: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def complete_round_pages(landing: DataFrame, docs: DataFrame) -> DataFrame:
     """Snapshot rows of every complete new round, one per page.
 
     extracted_at is the latest requested_at among the round's chosen
-    attempts; the payload is the chosen body exactly as received.
+    attempts; the payload is the chosen body exactly as received. Attempts are
+    chosen by their keys, and only then meet their bodies.
     """
     a = new_rounds(landing, docs)
     w = Window.partitionBy("round_id", "page_no").orderBy(F.desc("requested_at"), F.desc("fetch_id"))
@@ -66,7 +68,9 @@ def complete_round_pages(landing: DataFrame, docs: DataFrame) -> DataFrame:
     complete = per_round.where(F.col("_pages") == F.col("_usable")).select("round_id")
     picked = chosen.join(complete, "round_id", "left_semi")
     stamp = picked.groupBy("round_id").agg(F.max("requested_at").alias("extracted_at"))
-    return picked.join(stamp, "round_id").select(
+    bodies = landing.where(usable()).select("fetch_id", "body")
+    whole = picked.join(stamp, "round_id").join(bodies, "fetch_id").dropDuplicates(["fetch_id"])
+    return whole.select(
         F.col("round_id").alias("snapshot_id"),
         F.col("page_no").alias("part_no"),
         "source",

@@ -48,6 +48,15 @@ class _FileSystem:
     def touch(self, path: str) -> None:
         self._fs.create(self._path_cls(path), True).close()
 
+    def describe(self, path: str) -> list[str]:
+        """Name, length and modification time of everything in a folder and in its table folders."""
+        found = []
+        for s in self._fs.listStatus(self._path_cls(path)):
+            found.append(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}")
+            if s.isDirectory() and s.getPath().getName().endswith(".parquet"):
+                found += self.describe(s.getPath().toString())
+        return found
+
     def list_dirs(self, path: str) -> list[str]:
         p = self._path_cls(path)
         if not self._fs.exists(p):
@@ -55,6 +64,12 @@ class _FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
 
+def input_identity(spark: SparkSession, root: str) -> str:
+    """The tables' files in a folder, with their sizes and times; another text once any of them changes."""
+    files = _FileSystem(spark, root)
+    return "|".join([root, *sorted(files.describe(root))])
+
+
 class VersionedTables:
     """A group of tables that are replaced together or not at all."""
 

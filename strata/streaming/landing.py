@@ -1,13 +1,15 @@
 """A stream that turns landed crawl responses into snapshot history.
 
 Attempts are stored by epoch as they arrive. A round is appended once it
-is complete and closed: by default a round closes when the available input
-has been drained, which makes the appended rows exactly those a batch
-ingest of the whole landing table gives; with ``close_after`` a round also
-closes once attempts more than that interval newer than its last attempt
+is complete and closed. All rounds close when the caller says that the input
+is finished, which makes the appended rows exactly those a batch ingest of
+the whole landing table gives; a run that has only drained what was there
+closes none, since a later run may bring more pages of a round. With
+``close_after`` a round also closes once attempts more than that interval newer than its last attempt
 have been seen, so appends happen while the stream runs. Appends skip every
 (snapshot_id, part_no) the history already holds, so restarts never append
-twice. Rounds that are still incomplete at the end are quarantined.
+twice. Rounds that are still incomplete when the input is finished are
+quarantined.
 """
 
 from __future__ import annotations
@@ -49,19 +51,22 @@ class StreamingIngest:
         self.attempts.write(batch, epoch)
         rows = self._ready(final=False)
         if rows is not None:
-            self.history.append(rows, f"epoch-{epoch:010d}")
+            self.history.append(rows)
 
-    def finish(self, run: str) -> None:
+    def finish(self) -> None:
         """Append every complete round still pending and quarantine the rest."""
         rows = self._ready(final=True)
         if rows is None:
             return
-        self.history.append(rows, f"final-{run}")
+        self.history.append(rows)
         landing.quarantine(self.attempts.read(), self.base).write.mode("overwrite").parquet(
             f"{self.root}/quarantine"
         )
 
-    def run(self, source_path: str, run: str, max_files_per_trigger: int | None = None) -> None:
+    def run(
+        self, source_path: str, max_files_per_trigger: int | None = None, finished: bool = False
+    ) -> None:
+        """Take in all available attempts; ``finished`` tells that no more will come."""
         reader = self.spark.readStream.schema(LANDING_DDL)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -73,4 +78,5 @@ class StreamingIngest:
             .start()
         )
         q.awaitTermination()
-        self.finish(run)
+        if finished:
+            self.finish()

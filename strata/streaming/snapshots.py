@@ -75,7 +75,7 @@ class StreamingSilver:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         touched = self.log.record(batch, epoch)
-        elements = history.collapse_copies(self.log.elements.read(), self.log.flags.read())
+        elements = history.collapse_copies(self.log.elements.read())
         elements = elements.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._update(elements, touched)
