@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from strata.operators import gold
 from strata.plans.silver import load_snapshot, store_for
 from strata.session import warehouse_root
 from strata.sources import landing
+from strata.sources.fetch import fetch_landing_rows
 from strata.sources.snapshots import PAGE_COLUMNS, latest_snapshot_id, snapshot_pages
 from strata.sources.tables import _FileSystem, input_identity, read_table
 
@@ -61,8 +63,6 @@ class SnapshotHistory:
 
 
 def _history_for(spark: SparkSession, root: str) -> SnapshotHistory:
-    from hashlib import sha1
-
     digest = sha1(input_identity(spark, root).encode()).hexdigest()[:12]
     return SnapshotHistory(spark, f"{root.rstrip('/')}/snapshot_docs.parquet", f"{warehouse_root(spark)}/bronze/{digest}")
 
@@ -72,6 +72,23 @@ def landing_round_status(spark: SparkSession, root: str) -> DataFrame:
     return landing.round_status(read_table(spark, root, "fetch_landing"), read_table(spark, root, "snapshot_docs"))
 
 
+def source_fetch_json(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every requested page into landing rows and append them to the landing zone, each request once.
+
+    Rows already appended by an earlier run are not fetched again. Failures
+    are rows too, without a status where nothing answered.
+    """
+    zone = f"{warehouse_root(spark)}/landing/{sha1(input_identity(spark, root).encode()).hexdigest()[:12]}"
+    names = [f"{zone}/{name}" for name in _FileSystem(spark, zone).list_dirs(zone)]
+    done = [path for path in names if _FileSystem(spark, zone).exists(f"{path}/_SUCCESS")]
+    requests = read_table(spark, root, "crawl_requests").dropDuplicates(["request_id"]).withColumnRenamed("request_id", "fetch_id")
+    if done:
+        requests = requests.join(spark.read.parquet(*done).select("fetch_id"), "fetch_id", "left_anti")
+    path = f"{zone}/batch={uuid.uuid4().hex}"
+    fetch_landing_rows(requests).write.parquet(path)
+    return spark.read.parquet(*done, path)
+
+
 def _ingest(spark: SparkSession, root: str) -> tuple[DataFrame, SnapshotHistory]:
     """Append complete new rounds to the history; quarantine the incomplete ones."""
     fetches = read_table(spark, root, "fetch_landing")

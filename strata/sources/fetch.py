@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from strata.spec import LANDING_DDL
 
 TIMEOUT_SECONDS = 30
+# Pages that a task holds at once.
+ROWS = 64
 
 
 def _text(content: bytes) -> str | None:
@@ -37,35 +39,44 @@ def _fetch_one(uri: str, timeout: float) -> tuple[int | None, str | None, str |
     try:
         with urllib.request.urlopen(uri, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
-            ctype = resp.headers.get("Content-Type") if resp.headers else None
-            return status, ctype, _text(resp.read())
+            return status, _media_type(resp.headers), _text(resp.read())
     except urllib.error.HTTPError as err:
-        return err.code, err.headers.get("Content-Type") if err.headers else None, _text(err.read()) if err.fp else None
+        return err.code, _media_type(err.headers), _text(err.read()) if err.fp else None
     except (OSError, ValueError, http.client.HTTPException):
         return None, None, None
 
 
+def _media_type(headers) -> str | None:
+    """The Content-Type in lower case without its parameters."""
+    value = headers.get("Content-Type") if headers else None
+    return value.split(";")[0].strip().lower() if value else None
+
+
 def fetch_landing_rows(requests: DataFrame, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
     """Fetch every requested page; one landing row per attempt.
 
-    ``requests`` has fetch_id, round_id, source, uri, page_no and attempt.
+    ``requests`` has fetch_id, round_id, source, uri, page_no and attempt, and
+    may have requested_at, which is the time of the fetch otherwise. The URIs
+    are dealt over as many tasks as a shuffle has, so a small table of them is
+    not fetched by one task alone.
     """
+    timed = "requested_at" in requests.columns
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = b.copy()
-            stamps, statuses, types, bodies = [], [], [], []
-            for uri in b["uri"]:
-                stamps.append(datetime.datetime.now(datetime.UTC).replace(tzinfo=None, microsecond=0))
-                s, t, body = _fetch_one(uri, timeout)
-                statuses.append(s)
-                types.append(t)
-                bodies.append(body)
-            out["requested_at"] = pd.to_datetime(stamps)
-            out["http_status"] = pd.array(statuses, dtype="Int32")
-            out["content_type"] = types
-            out["body"] = bodies
-            yield out[[c.split()[0] for c in LANDING_DDL.split(", ")]]
-
-    cols = requests.select("fetch_id", "round_id", "source", "uri", "page_no", "attempt")
-    return cols.mapInPandas(fetch, LANDING_DDL)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                b = batch.iloc[start : start + ROWS].copy()
+                stamps, answers = [], []
+                for uri in b["uri"]:
+                    stamps.append(datetime.datetime.now(datetime.UTC).replace(tzinfo=None, microsecond=0))
+                    answers.append(_fetch_one(uri, timeout))
+                if not timed:
+                    b["requested_at"] = pd.to_datetime(stamps)
+                b["http_status"] = pd.array([x[0] for x in answers], dtype="Int32")
+                b["content_type"] = [x[1] for x in answers]
+                b["body"] = [x[2] for x in answers]
+                yield b[[c.split()[0] for c in LANDING_DDL.split(", ")]]
+
+    cols = ["fetch_id", "round_id", "source", "uri", "page_no", "attempt", *(["requested_at"] if timed else [])]
+    spread = requests.select(*cols).repartition(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fetch_id")
+    return spread.mapInPandas(fetch, LANDING_DDL)

@@ -1,10 +1,12 @@
 """Models on made-up rows with known answers, and fetching from file URIs."""
 
+import datetime
 import json
 
 from pyspark.sql import functions as F
 
 from strata.operators import models
+from strata.plans.landing import source_fetch_json
 from strata.sources import fetch, landing
 
 from .compare import rows_of
@@ -73,3 +75,23 @@ def test_fetch_from_file_uris_feeds_ingest(spark, tmp_path):
     both = rows.unionByName(fetch.fetch_landing_rows(retry))
     done = landing.complete_round_pages(both, empty)
     assert sorted(rows_of(done.select("snapshot_id", "part_no"))) == [(7, 0), (7, 1)]
+
+
+def test_each_request_is_fetched_once_and_failures_are_rows(spark, tmp_path):
+    # Made-up URIs: pages in the URI itself, content that isn't UTF-8, and URIs that give nothing.
+    uris = {
+        1: ("data:application/json,%7B%22list%22%3A%5B%5D%7D", (200, "application/json", '{"list":[]}')),
+        2: ("data:Text/HTML;charset=utf-8;base64,PGI+IA==", (200, "text/html", "<b> ")),
+        3: ("data:application/json;base64,/w==", (200, "application/json", None)),
+        4: ("no-scheme/page", (None, None, None)),
+        5: ("http://[broken/", (None, None, None)),
+        6: (f"file://{tmp_path}/missing.json", (None, None, None)),
+    }
+    at = datetime.datetime(2024, 7, 1)
+    rows = [(k, 9, "s", k, 1, uri, at) for k, (uri, _) in uris.items()]
+    columns = "request_id long, round_id long, source string, page_no int, attempt int, uri string, requested_at timestamp_ntz"
+    spark.createDataFrame(rows + rows[:2], columns).write.parquet(str(tmp_path / "in" / "crawl_requests.parquet"))
+    for _ in range(2):
+        got = source_fetch_json(spark, str(tmp_path / "in")).collect()
+        assert len(got) == len(uris) and all(r["requested_at"] == at for r in got)
+        assert {r["fetch_id"]: (r["http_status"], r["content_type"], r["body"]) for r in got} == {k: x for k, (_, x) in uris.items()}
