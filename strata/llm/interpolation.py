@@ -23,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from strata.llm.labelled import held_out
 from strata.llm.numbering import shuffle_partitions
-from strata.llm.words import folded_words, hash_table, hashes, mixed, slices
+from strata.llm.words import WordTable, folded_words, hashes, mixed, slices
 from strata.session import cut_lineage
 from strata.sources.tables import read_table
 
@@ -57,6 +58,11 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def _table() -> WordTable:
+    """Word hashes; a short memory leaves room for the blocks."""
+    return WordTable(xxh3_64_intdigest, 100_000)
+
+
 def text_tokens(text: str | None, table) -> np.ndarray:
     """Hashes of a text's words with A-Z lower-cased, and of its end."""
     return np.append(hashes(folded_words(text), table), END)
@@ -70,7 +76,7 @@ def _rows(batches: Iterator[pa.RecordBatch], names: str) -> Iterator[dict]:
 
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with at least one in FREQUENT tokens of some slice of a task, at most FREQUENT for each slice."""
-    table = hash_table()
+    table = _table()
     for batch in slices(batches, "text", 4 * SLICE):
         tokens = np.concatenate([text_tokens(t, table) for t in batch.column("text").to_pylist()])
         words, counts = np.unique(tokens, return_counts=True)
@@ -82,7 +88,7 @@ def _blocks(parts: int, frequent: np.ndarray):
     """Blocks of (document, context, word) with how often each occurs, by part and word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = hash_table()
+        table = _table()
         for batch in slices(batches, "text", SLICE):
             texts = [text_tokens(t, table) for t in batch.column("text").to_pylist()]
             totals = np.array([len(t) for t in texts])
@@ -127,16 +133,19 @@ def _joined(frequent: np.ndarray):
     def join(rows: list[dict]) -> pa.RecordBatch:
         runs = [_unpack(r["runs"]) for r in rows]
         words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
-        each = np.repeat(words, np.concatenate(runs))
+        lengths = np.concatenate(runs)
+        each = np.repeat(words, lengths)
         contexts = np.concatenate([np.frombuffer(r["contexts"], np.uint16) for r in rows])
         seen = np.concatenate([
             _unpack(r["times"]) * np.frombuffer(r["training"], np.uint8)[np.frombuffer(r["docs"], np.uint8)] for r in rows
         ])
         with np.errstate(over="ignore"):
-            _, pair = np.unique(mixed(each + contexts), return_inverse=True)
+            each += contexts
+            _, pair = np.unique(mixed(each), return_inverse=True)
+        del each, contexts
         pairs = np.bincount(pair, seen).astype(np.int64)[pair]
         known, word = np.unique(words, return_inverse=True)
-        counts = np.bincount(np.repeat(word, np.concatenate(runs)), seen, len(known)).astype(np.int64)
+        counts = np.bincount(np.repeat(word, lengths), seen, len(known)).astype(np.int64)
         # A frequent word has its count in many parts; its place in the list stands for it until they are summed.
         place = np.searchsorted(frequent, known)
         spread = np.isin(known, frequent)
