@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows with whole texts or packed arrays are long; fewer of them travel to Python at once.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     # A key that a JSON object repeats has its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
