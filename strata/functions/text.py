@@ -6,7 +6,8 @@ lower-casing. Spark has no Unicode normalisation function, so the
 decomposition is expressed as a ``translate`` table generated from Python's
 Unicode database at import time: every code point whose canonical
 decomposition, with marks removed, is a single different character maps to
-that character. Already-decomposed input loses its marks through a regular
+that character. A Hangul syllable decomposes into two or three letters, each
+found by a table of its own. Already-decomposed input loses its marks through a regular
 expression. All of it stays in whole-stage code generation; no Python runs
 per row.
 """
@@ -42,9 +43,31 @@ def decomposition_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def hangul_tables() -> list[tuple[str, str]]:
+    """(syllables, letters) for the first, second and third letter; syllables without a third one come last."""
+    letters = {chr(cp): unicodedata.normalize("NFD", chr(cp)) for cp in range(0xAC00, 0xD7A4)}
+    out = []
+    for k in range(3):
+        having = [s for s in letters if len(letters[s]) > k]
+        rest = [s for s in letters if len(letters[s]) <= k]
+        out.append(("".join(having + rest), "".join(letters[s][k] for s in having)))
+    return out
+
+
+def _split_hangul(col: Column) -> Column:
+    def letters(char: Column) -> Column:
+        # A syllable without a counterpart in a table is deleted there.
+        return F.when(
+            char.between("\uac00", "\ud7a3"), F.concat(*[F.translate(char, src, dst) for src, dst in hangul_tables()])
+        ).otherwise(char)
+
+    return F.when(col.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(col, ""), letters), "")).otherwise(col)
+
+
 def _strip_accents(col: Column) -> Column:
     src, dst = decomposition_table()
-    return F.regexp_replace(F.translate(col, src, dst), _MARKS, "")
+    return F.regexp_replace(F.translate(_split_hangul(col), src, dst), _MARKS, "")
 
 
 def accent_case_key(col: Column | str) -> Column:

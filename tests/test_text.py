@@ -1,8 +1,4 @@
-"""The JVM-side text fold equals the stated rule computed with Python's unicodedata.
-
-Hangul syllables are left out: their canonical decomposition is a sequence
-of jamo, which a one-to-one character table cannot express.
-"""
+"""The JVM-side text fold equals the stated rule computed with Python's unicodedata."""
 
 import unicodedata
 
@@ -40,3 +36,11 @@ def test_fold_matches_rule(spark, values):
 def test_null_stays_null(spark):
     df = spark.createDataFrame([(None,)], "v string")
     assert df.select(group_key(F.col("v"))).first()[0] is None
+
+
+def test_hangul_groups_by_its_letters(spark):
+    words = ["한국어", "가", "각", "힣x é", "탱크 "]
+    rows = spark.createDataFrame([(w, unicodedata.normalize("NFD", w)) for w in words], "a string, b string")
+    for r in rows.select("a", group_key("a").alias("x"), group_key("b").alias("y")).collect():
+        plain = "".join(c for c in unicodedata.normalize("NFD", r["a"].rstrip(" ")) if not unicodedata.category(c).startswith("M"))
+        assert r["x"] == r["y"] == plain.lower()
