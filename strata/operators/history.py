@@ -105,11 +105,11 @@ def accepted_of(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
 def accepted_elements(docs: DataFrame, limit: int = NAME_LIMIT, ddl: str = PAGE_DDL) -> DataFrame:
     """Element rows of the snapshots a load accepts (all pages objects, no bad element).
 
-    The verdict is one small row per snapshot, joined back with a
-    semi-join that adaptive execution broadcasts.
+    The pages are parsed once; their elements are written to shared storage,
+    and both the verdicts and the rows are read from there.
     """
-    ok = verdicts(docs, limit).where("loadable").select("snapshot_id")
-    return history_elements(docs, ddl).join(ok, "snapshot_id", "left_semi")
+    flagged = cut_lineage(flagged_elements(docs, limit, ddl), "elements")
+    return accepted_of(flagged, verdicts_of(flagged))
 
 
 def integer_id_elements(docs: DataFrame) -> DataFrame:

@@ -201,10 +201,10 @@ def snapshots_per_day(spark: SparkSession, source_path: str, root: str) -> DataF
     out = EpochTable(spark, f"{root}/updates")
     pages = spark.readStream.schema(SNAPSHOT_DDL).parquet(stream_path(spark, source_path))
     agg = (
-        pages.dropDuplicates(["snapshot_id", "part_no"])
-        .withColumn("day", F.to_date("extracted_at"))
+        pages.select("snapshot_id", "part_no", "source", F.to_date("extracted_at").alias("day"), F.octet_length("payload").alias("_bytes"))
+        .dropDuplicates(["snapshot_id", "part_no"])
         .groupBy("source", "day", "snapshot_id")
-        .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.octet_length("payload")).alias("payload_bytes"))
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum("_bytes").alias("payload_bytes"))
     )
     q = (
         agg.writeStream.outputMode("update")
