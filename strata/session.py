@@ -57,7 +57,7 @@ def warehouse_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/strata"
 
 
-def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+def cut_lineage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Materialise ``df`` on shared storage and return a frame reading it.
 
     The rows are written as a Parquet table in the shared checkpoint folder
@@ -65,11 +65,12 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     the lineage and survives the loss of executors. A file scan, unlike an
     RDD checkpoint, keeps column pruning, filter pushdown and size
     statistics for the plans built on top, and self-joins plan cleanly.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     base = checkpoint_dir(spark) or warehouse_root(spark)
     path = f"{base.rstrip('/')}/strata-lineage/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     table = spark.read.parquet(path)
     _written[table] = path
     return table
