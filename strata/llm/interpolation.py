@@ -337,12 +337,13 @@ def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -
     often = rows.select("text").mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = often.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    parts = 2 * shuffle_partitions(docs)
+    parts = 4 * shuffle_partitions(docs)
     joined = cut_lineage(
         rows.select("text", "training", "row").mapInArrow(_blocks(parts, frequent), BLOCKS)
         .repartition(parts, "part").sortWithinPartitions("part")
         .mapInArrow(_joined(frequent), JOINED),
         "counted-blocks",
+        compression="zstd",
     )
     # At most one row for each context, for each frequent word, and one more.
     totals = {r["key"]: r["n"] for r in joined.mapInArrow(_totals, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()}
