@@ -1,11 +1,12 @@
 """Documents that hold benchmark items, also edited or paraphrased ones.
 
-Runs of three words that an item shares with any document are counted over
-all documents, and the rarer half of each item's runs become its seeds. A
-document and an item that share a seed are aligned word by word by the method
-of Smith and Waterman: a match counts 1, a changed, added or missing word -1.
-The score is the best alignment over the item's length, so a whole copy
-scores 1 and a copy with one word in five changed about 0.6.
+A document and an item that share any run of three words, however common, are
+aligned word by word by the method of Smith and Waterman: a match counts 1, a
+changed, added or missing word -1. The score is the best alignment over the
+item's length, so a whole copy scores 1 and a copy with one word in five
+changed about 0.6. A copy without any such run is not found;
+unless the item is very short, it reaches half the item's length only if words
+are added after about every second one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
 
 from strata.llm.members import PLACES, member_bits, split_by_members
@@ -98,6 +98,9 @@ def _alignments(least_score: float):
                 item = bare_words(x["item_text"], table)
                 start = max(0, x["low"] - 2 * len(item))
                 passage = bare_words(x["text"], table)[start : x["high"] + SEED_WORDS + 2 * len(item)]
+                # No alignment scores more than the item's words that the passage holds.
+                if np.isin(item, passage).sum() < least_score * len(item):
+                    continue
                 score, end = align(passage, item)
                 if score >= least_score * len(item):
                     # Read backwards from its end, the same alignment ends at its first word.
@@ -130,11 +133,8 @@ def benchmark_leaks(
     runs = wanted.select("item", F.xxhash64("item_text").alias("version"), F.explode("runs").alias("run"))
     bits = docs.sparkSession.sparkContext.broadcast(member_bits(runs.select("run"), F.col("run")))
     shared = cut_lineage(texts.mapInArrow(_shared_runs(bits), "id long, run long, low long, high long"), "shared-runs")
-    counts = shared.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.percent_rank().over(Window.partitionBy("item", "version").orderBy("n"))
-    seeds = runs.join(counts, "run").withColumn("rank", rank).where(F.col("rank") <= 0.5).drop("rank", "n")
     pairs = cut_lineage(
-        shared.join(seeds, "run").groupBy("id", "item", "version").agg(F.min("low").alias("low"), F.max("high").alias("high")),
+        shared.join(runs, "run").groupBy("id", "item", "version").agg(F.min("low").alias("low"), F.max("high").alias("high")),
         "candidates",
     )
     candidates, _ = split_by_members(texts, "id", pairs, "id")

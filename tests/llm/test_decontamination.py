@@ -55,6 +55,14 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, corpus):
             assert (r["score"], r["first_word"], r["end_word"]) == (1.0, 20, 20 + len(items[5].split()))
 
 
+def test_edited_copy_is_found_beside_whole_copies(spark):
+    item = [f"w{k}" for k in range(20)]
+    edited = " ".join("zz" if k % 5 == 4 else w for k, w in enumerate(item))  # one word in five is changed
+    texts = {1: edited} | {k: f"{words(k, 30)} {' '.join(item)}" for k in (2, 3)} | {4: words(4, 200)}
+    rows = benchmark_leaks(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], ITEMS)).collect()
+    assert {r["id"]: r["score"] for r in rows} == {1: 0.65, 2: 1.0, 3: 1.0}
+
+
 def test_filter_keeps_clean_rows_and_all_columns(spark, corpus):
     items, texts, held = corpus
     docs = documents(spark, [*texts.items(), (None, items[5]), (2, texts[2])]).withColumnRenamed("source", "item_text")
