@@ -40,13 +40,14 @@ BUCKETS = 50
 STEPS = 60
 
 BLOCKS = (
-    "part int, slice long, ids array<long>, training binary, totals array<long>,"
+    "part int, slice long, ids array<string>, training binary, totals array<long>,"
     " docs binary, contexts binary, times binary, words binary, runs binary"
 )
 JOINED = (
-    "slice long, ids array<long>, training binary, totals array<long>, docs binary, contexts binary,"
+    "slice long, ids array<string>, training binary, totals array<long>, docs binary, contexts binary,"
     " times binary, pairs binary, counts binary, runs binary, new_words long"
 )
+SCORED = "id string, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -110,7 +111,7 @@ def _blocks(parts: int, frequent: np.ndarray):
             rows = []
             for low, high in zip(starts, np.append(starts[1:], len(part))):
                 new = np.flatnonzero(np.append(True, words[low + 1 : high] != words[low : high - 1]))
-                about = (batch.column("row").to_pylist(), training, totals.tolist()) if low == 0 else (None, training, None)
+                about = (batch.column("id").to_pylist(), training, totals.tolist()) if low == 0 else (None, training, None)
                 rows.append((
                     int(part[low]), name, *about, docs[low:high].tobytes(), contexts[low:high].tobytes(), _pack(times[low:high]),
                     words[low:high][new].tobytes(), _pack(np.diff(np.append(new, high - low))),
@@ -121,7 +122,10 @@ def _blocks(parts: int, frequent: np.ndarray):
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "double": pa.float64()}
+    kinds = {
+        "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
+        "double": pa.float64(), "string": pa.string(), "array<string>": pa.list_(pa.string()), "boolean": pa.bool_(),
+    }
     fields = [x.split() for x in schema.split(",")]
     columns = list(zip(*rows)) or [[]] * len(fields)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], names=[n for n, _ in fields])
@@ -296,8 +300,8 @@ def _scores(model: Model):
                 base = np.log10((counts + 1) / (model.tokens + model.words + 1))
                 size = len(row["training"])
                 sums = [np.bincount(block.docs, block.times * x, size) for x in (counts > 0, base, model.log_probabilities(block))]
-                out.append((row["slice"], row["ids"], row["totals"], np.stack(sums).astype("<f8").tobytes()))
-            yield _batch(out, "slice long, ids array<long>, totals array<long>, sums binary")
+                out.append((row["slice"], row["ids"], row["training"], row["totals"], np.stack(sums).astype("<f8").tobytes()))
+            yield _batch(out, "slice long, ids array<string>, training binary, totals array<long>, sums binary")
 
     return run
 
@@ -305,21 +309,21 @@ def _scores(model: Model):
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each document from the sums of its slice's blocks."""
 
-    def done(name: int, ids: list, totals: list, sums: np.ndarray) -> pa.RecordBatch:
+    def done(ids: list, training: bytes, totals: list, sums: np.ndarray) -> pa.RecordBatch:
         known, base, score = sums.tolist()
-        return _batch(list(zip(ids, totals, map(round, known), base, score)), "row long, n_tokens long, n_known long, base_score double, score double")
+        return _batch(list(zip(ids, map(bool, training), totals, map(round, known), base, score)), SCORED)
 
-    name = ids = totals = sums = None
-    for row in _rows(batches, "slice ids totals sums"):
+    name = ids = training = totals = sums = None
+    for row in _rows(batches, "slice ids training totals sums"):
         here = np.frombuffer(row["sums"], "<f8").reshape(3, -1)
         if row["slice"] != name:
             if name is not None:
-                yield done(name, ids, totals, sums)
-            name, ids, totals, sums = row["slice"], None, None, np.zeros_like(here)
+                yield done(ids, training, totals, sums)
+            name, ids, training, totals, sums = row["slice"], None, row["training"], None, np.zeros_like(here)
         sums = sums + here
         ids, totals = row["ids"] or ids, row["totals"] or totals
     if name is not None:
-        yield done(name, ids, totals, sums)
+        yield done(ids, training, totals, sums)
 
 
 def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
@@ -331,7 +335,7 @@ def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -
     one. Rows that repeat an id, or have none, are scored each by itself.
     """
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"),
+        F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"),
         F.monotonically_increasing_id().alias("row"),
     )
     often = rows.select("text").mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -339,7 +343,7 @@ def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -
     frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
     parts = 4 * shuffle_partitions(docs)
     joined = cut_lineage(
-        rows.select("text", "training", "row").mapInArrow(_blocks(parts, frequent), BLOCKS)
+        rows.select("id", "text", "training", "row").mapInArrow(_blocks(parts, frequent), BLOCKS)
         .repartition(parts, "part").sortWithinPartitions("part")
         .mapInArrow(_joined(frequent), JOINED),
         "counted-blocks",
@@ -353,12 +357,13 @@ def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -
     cells = joined.mapInArrow(_left_out(model), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     model.weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), model.tokens, model.words)
     sums = (
-        joined.mapInArrow(_scores(model), "slice long, ids array<long>, totals array<long>, sums binary")
+        joined.mapInArrow(_scores(model), "slice long, ids array<string>, training binary, totals array<long>, sums binary")
         .repartition("slice").sortWithinPartitions("slice")
-        .mapInArrow(_gathered, "row long, n_tokens long, n_known long, base_score double, score double")
+        .mapInArrow(_gathered, SCORED)
     )
-    return rows.select("row", F.col("id").alias(id_col), "training").join(sums, "row").select(
-        id_col, "training", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    # The ids travel with the counts: a second read of the texts may number its rows differently.
+    return sums.select(
+        F.col("id").cast(docs.select(id_col).schema[0].dataType).alias(id_col), "training", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

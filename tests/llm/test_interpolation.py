@@ -77,3 +77,14 @@ def test_no_rows_and_repeated_rows(spark):
     assert document_likelihoods(spark, folder(documents=documents(spark, {}))).count() == 0
     twice = documents(spark, [(3, "a b"), (3, "a b"), (None, "a")])
     assert document_likelihoods(spark, folder(documents=twice)).count() == 3
+
+
+def test_scores_stay_with_their_texts_when_files_are_split_anew(spark):
+    texts = {k: words(k, k) for k in range(200)}
+    rows = document_likelihoods(spark, folder(documents=documents(spark, texts).repartition(8)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert {r["doc_id"]: r["n_tokens"] for r in rows.collect()} == {k: k + 1 for k in texts}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
