@@ -4,14 +4,16 @@ A word's probability mixes three estimates: how often it follows the word
 before it, how often it occurs at all, and one share for each known word. The
 weights of the mixture depend on how often the context occurs and are learnt by
 expectation-maximisation on held-out counts: each training word is left out of
-the counts in turn. Contexts are known by 16 bits of their hash, so the counts
-of contexts are a table of fixed size.
+the counts in turn. Each training token is the context of one other, the end
+of a text being that of its first word, so a context occurs as often as its
+word does.
 
 Words and their contexts travel from the documents to the counts in compact
 blocks: one for each slice of documents and each part of the words. Words that
 make up more than a 4096th of a task's text are parted by context too, so no
-part holds all of a frequent word. Joined blocks are written once and read for
-the totals, for the held-out counts and for the scores.
+part holds all of a frequent word. The joined blocks of a slice then meet again
+to take the counts of their contexts from those of its words. They are written
+once and read for the totals, for the held-out counts and for the scores.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ from strata.llm.words import WordTable, folded_words, hashes, mixed, slices
 from strata.session import cut_lineage
 from strata.sources.tables import read_table
 
-CONTEXTS = 2**16
 # The end of a text as a token, and the context of its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
 FREQUENT = 4096
@@ -47,6 +48,7 @@ JOINED = (
     "slice long, ids array<string>, training binary, totals array<long>, docs binary, contexts binary,"
     " times binary, pairs binary, counts binary, runs binary, new_words long"
 )
+COUNTED = f"{JOINED}, words binary"
 SCORED = "id string, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -94,11 +96,10 @@ def _blocks(parts: int, frequent: np.ndarray):
             texts = [text_tokens(t, table) for t in batch.column("text").to_pylist()]
             totals = np.array([len(t) for t in texts])
             words = np.concatenate(texts)
-            before = np.concatenate([np.append(END, t[:-1]) for t in texts])
-            contexts = (mixed(before) >> np.uint64(48)).astype(np.uint16)
+            contexts = np.concatenate([np.append(END, t[:-1]) for t in texts])
             docs = np.repeat(np.arange(len(texts), dtype=np.uint64), totals)
             with np.errstate(over="ignore"):
-                pair = mixed(words + contexts)
+                pair = mixed(words + mixed(contexts))
                 _, first, times = np.unique(mixed(pair + docs), return_index=True, return_counts=True)
             words, contexts, docs, pair = words[first], contexts[first], docs[first].astype(np.uint8), pair[first]
             spread = np.isin(words, frequent)
@@ -139,12 +140,12 @@ def _joined(frequent: np.ndarray):
         words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
         lengths = np.concatenate(runs)
         each = np.repeat(words, lengths)
-        contexts = np.concatenate([np.frombuffer(r["contexts"], np.uint16) for r in rows])
+        contexts = np.concatenate([np.frombuffer(r["contexts"], np.uint64) for r in rows])
         seen = np.concatenate([
             _unpack(r["times"]) * np.frombuffer(r["training"], np.uint8)[np.frombuffer(r["docs"], np.uint8)] for r in rows
         ])
         with np.errstate(over="ignore"):
-            each += contexts
+            each += mixed(contexts)
             _, pair = np.unique(mixed(each), return_inverse=True)
         del each, contexts
         pairs = np.bincount(pair, seen).astype(np.int64)[pair]
@@ -160,10 +161,10 @@ def _joined(frequent: np.ndarray):
             size = int(run.sum())
             out.append((
                 r["slice"], r["ids"], r["training"], r["totals"], r["docs"], r["contexts"], r["times"],
-                _pack(pairs[at : at + size]), _pack(counts[word[first : first + len(run)]]), r["runs"], new_words,
+                _pack(pairs[at : at + size]), _pack(counts[word[first : first + len(run)]]), r["runs"], new_words, r["words"],
             ))
             at, first, new_words = at + size, first + len(run), 0
-        return _batch(out, JOINED)
+        return _batch(out, COUNTED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
@@ -178,9 +179,34 @@ def _joined(frequent: np.ndarray):
     return run
 
 
+def _with_context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the count of each context in its place; every context is a word of the same slice."""
+
+    def join(rows: list[dict]) -> pa.RecordBatch:
+        known, first = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_index=True)
+        counts = np.concatenate([_unpack(r["counts"]) for r in rows])[first]
+        for r in rows:
+            r["contexts"] = _pack(counts[np.searchsorted(known, np.frombuffer(r["contexts"], np.uint64))])
+            del r["words"]
+        return _batch([tuple(r.values()) for r in rows], JOINED)
+
+    rows: list[dict] = []
+    for row in _rows(batches, " ".join(x.split()[0] for x in COUNTED.split(","))):
+        if rows and row["slice"] != rows[0]["slice"]:
+            yield join(rows)
+            rows = []
+        rows.append(row)
+    if rows:
+        yield join(rows)
+
+
 @dataclass
 class Block:
-    """A joined block as arrays with one entry for each distinct pair of a document."""
+    """A joined block as arrays with one entry for each distinct pair of a document.
+
+    ``contexts`` and ``counts`` say how often the context and the word occur in
+    training; a frequent one has -1 less its place in the list instead.
+    """
 
     docs: np.ndarray
     contexts: np.ndarray
@@ -193,23 +219,22 @@ class Block:
     def read(cls, row: dict) -> Block:
         docs = np.frombuffer(row["docs"], np.uint8)
         return cls(
-            docs, np.frombuffer(row["contexts"], np.uint16), _unpack(row["times"]), _unpack(row["pairs"]),
+            docs, _unpack(row["contexts"]), _unpack(row["times"]), _unpack(row["pairs"]),
             np.repeat(_unpack(row["counts"]), _unpack(row["runs"])), np.frombuffer(row["training"], np.uint8)[docs] == 1,
         )
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Training counts of contexts (their number) and of frequent words (-1 less their place)."""
-    contexts, frequent, words = np.zeros(CONTEXTS, np.int64), {}, 0
+    """Training tokens (0), words seen in training (1) and counts of frequent words (-1 less their place)."""
+    frequent, tokens, words = {}, 0, 0
     for row in _rows(batches, "docs contexts times pairs counts runs training new_words"):
         block, words = Block.read(row), words + row["new_words"]
         seen = np.where(block.training, block.times, 0)
-        contexts += np.bincount(block.contexts, seen, CONTEXTS).astype(np.int64)
+        tokens += int(seen.sum())
         spread = block.counts < 0
         for place, n in zip(*_summed(block.counts[spread], seen[spread])):
             frequent[place] = frequent.get(place, 0) + n
-    used = np.flatnonzero(contexts)
-    yield _batch([(CONTEXTS, words), *zip(used.tolist(), contexts[used].tolist()), *frequent.items()], "key long, n long")
+    yield _batch([(0, tokens), (1, words), *frequent.items()], "key long, n long")
 
 
 def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[list, list]:
@@ -231,26 +256,25 @@ def _restored(codes: np.ndarray) -> np.ndarray:
 class Model:
     """Totals of the training texts and the weights of the three estimates for each bucket of contexts."""
 
-    contexts: np.ndarray
     frequent: np.ndarray
     tokens: int
     words: int
     weights: np.ndarray | None = None
 
-    def word_counts(self, block: Block) -> np.ndarray:
-        """How often each entry's word occurs in the training texts."""
+    def totals(self, counts: np.ndarray) -> np.ndarray:
+        """Counts with those of frequent words in place of their numbers in the list."""
         if not len(self.frequent):
-            return block.counts
-        return np.where(block.counts < 0, self.frequent[np.clip(-1 - block.counts, 0, None)], block.counts)
+            return counts
+        return np.where(counts < 0, self.frequent[np.clip(-1 - counts, 0, None)], counts)
 
     def buckets(self, contexts: np.ndarray) -> np.ndarray:
         """0 for contexts never seen in training, then one bucket for each power of two."""
         return np.where(contexts > 0, 1 + np.log2(np.maximum(contexts, 1)).astype(np.int64), 0)
 
     def log_probabilities(self, block: Block) -> np.ndarray:
-        context = self.contexts[block.contexts]
+        context = self.totals(block.contexts)
         weights = self.weights[self.buckets(context)]
-        estimates = (block.pairs / np.maximum(context, 1), self.word_counts(block) / max(self.tokens, 1), 1 / (self.words + 1))
+        estimates = (block.pairs / np.maximum(context, 1), self.totals(block.counts) / max(self.tokens, 1), 1 / (self.words + 1))
         return np.log10(sum(weights[:, k] * x for k, x in enumerate(estimates)))
 
 
@@ -262,8 +286,8 @@ def _left_out(model: Model):
         for row in _rows(batches, "docs contexts times pairs counts runs training"):
             block = Block.read(row)
             own = block.training
-            bucket = model.buckets(model.contexts[block.contexts[own]])
-            pair, word = _rounded(block.pairs[own] - 1), _rounded(model.word_counts(block)[own] - 1)
+            bucket = model.buckets(model.totals(block.contexts[own]))
+            pair, word = _rounded(block.pairs[own] - 1), _rounded(model.totals(block.counts[own]) - 1)
             for cell, n in zip(*_summed((bucket * 1024 + pair) * 1024 + word, block.times[own])):
                 found[cell] = found.get(cell, 0) + n
         yield _batch(list(found.items()), "cell long, n long")
@@ -296,7 +320,7 @@ def _scores(model: Model):
             out = []
             for row in _rows([batch], "slice ids totals docs contexts times pairs counts runs training"):
                 block = Block.read(row)
-                counts = model.word_counts(block)
+                counts = model.totals(block.counts)
                 base = np.log10((counts + 1) / (model.tokens + model.words + 1))
                 size = len(row["training"])
                 sums = [np.bincount(block.docs, block.times * x, size) for x in (counts > 0, base, model.log_probabilities(block))]
@@ -345,15 +369,16 @@ def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -
     joined = cut_lineage(
         rows.select("id", "text", "training", "row").mapInArrow(_blocks(parts, frequent), BLOCKS)
         .repartition(parts, "part").sortWithinPartitions("part")
-        .mapInArrow(_joined(frequent), JOINED),
+        .mapInArrow(_joined(frequent), COUNTED)
+        .repartition("slice").sortWithinPartitions("slice")
+        .mapInArrow(_with_context_counts, JOINED),
         "counted-blocks",
         compression="zstd",
     )
-    # At most one row for each context, for each frequent word, and one more.
+    # At most one row for each frequent word, and two more.
     totals = {r["key"]: r["n"] for r in joined.mapInArrow(_totals, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()}
-    contexts = np.array([totals.get(k, 0) for k in range(CONTEXTS)], np.int64)
     common = np.array([totals.get(-1 - k, 0) for k in range(len(frequent))], np.int64)
-    model = Model(contexts, common, int(contexts.sum()), totals.get(CONTEXTS, 0) + int(np.count_nonzero(common)))
+    model = Model(common, totals.get(0, 0), totals.get(1, 0) + int(np.count_nonzero(common)))
     cells = joined.mapInArrow(_left_out(model), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     model.weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), model.tokens, model.words)
     sums = (

@@ -9,7 +9,6 @@ import pytest
 
 from strata.llm import interpolation
 from strata.llm.interpolation import document_likelihoods, mixture_weights
-from strata.llm.words import hash_table, mixed
 from tests.llm.helpers import documents, folder, words
 
 WEIGHTS = [0.5, 0.3, 0.2]
@@ -20,11 +19,6 @@ def tokens(text):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split() + [END]
 
 
-def context(word):
-    key = interpolation.END if word == END else np.uint64(hash_table()[word])
-    return int(mixed(np.array([key])) [0] >> np.uint64(48))
-
-
 def held_out(doc):
     return zlib.crc32(str(doc).encode()) % 7 == 2
 
@@ -32,15 +26,15 @@ def held_out(doc):
 def brute(texts):
     learnt = [tokens(t) for k, t in texts.items() if not held_out(k)]
     seen = Counter(w for t in learnt for w in t)
-    pairs = Counter((context(a), b) for t in learnt for a, b in zip([END, *t], t))
-    contexts = Counter(context(a) for t in learnt for a in [END, *t[:-1]])
+    pairs = Counter((a, b) for t in learnt for a, b in zip([END, *t], t))
+    contexts = Counter(a for t in learnt for a in [END, *t[:-1]])
     total, known = sum(seen.values()), len(seen)
     out = {}
     for k, t in texts.items():
         t = tokens(t)
         base = sum(math.log10((seen[w] + 1) / (total + known + 1)) for w in t)
         score = sum(
-            math.log10(0.5 * pairs[context(a), b] / max(contexts[context(a)], 1) + 0.3 * seen[b] / total + 0.2 / (known + 1))
+            math.log10(0.5 * pairs[a, b] / max(contexts[a], 1) + 0.3 * seen[b] / total + 0.2 / (known + 1))
             for a, b in zip([END, *t], t)
         )
         out[k] = (held_out(k), len(t), sum(w in seen for w in t), total, pytest.approx(base), pytest.approx(score))
@@ -50,6 +44,7 @@ def brute(texts):
 @pytest.fixture(scope="module")
 def texts():
     out = {k: words(k % 50, 20 + k % 60, 300) for k in range(700)}  # some texts repeat
+    out |= {k: words(k, 200, 50_000) for k in range(2000, 2100)}  # many rare words
     return out | {1000: None, 1001: "", 1002: "w1 W1 w1 " * 3000, 1003: "É é new-word", 1004: " \n"}
 
 
