@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 
 import numpy as np
 import regex
@@ -19,53 +18,39 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take
-    the letters from U+0100 on.
-    """
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(256 + k) for k, b in enumerate(others)}
-
-
 class TextEncoder:
-    """Texts to token ids, as little-endian unsigned 32-bit numbers.
+    """Texts to token ids, as little-endian unsigned 32-bit numbers, equal to the tokenizer's own.
 
-    Where a tokenizer lower-cases the text, drops white space and splits it
-    by a pattern, the pieces of the split are independent of each other; each
-    distinct piece is then encoded once and remembered. Any other tokenizer
-    encodes whole texts. Special tokens' strings in a text are ordinary text.
+    Where a tokenizer drops white space and splits the text by a pattern, no
+    token reaches over white space, so each distinct word between ASCII white
+    space is encoded once and remembered. Any other tokenizer encodes whole
+    texts. Special tokens' strings in a text give their ids.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
-        self.pattern = self._split_pattern(json.loads(spec))
-        self.letters = _byte_letters()
-        self.pieces = WordTable(self._encode_piece)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_word = self._drops_white_space(json.loads(spec))
+        self.words = WordTable(self.encode_word)
 
     @staticmethod
-    def _split_pattern(spec: dict):
+    def _drops_white_space(spec: dict) -> bool:
         steps = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", [])]
         splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in splits] != ["Split", "ByteLevel"]:
-            return None
+            return False
         first, second = splits
         if not first["invert"] or first["behavior"] != "Removed" or second["use_regex"] or second["add_prefix_space"]:
-            return None
-        return regex.compile(first["pattern"]["Regex"])
+            return False
+        return regex.search(first["pattern"]["Regex"], " \t\n\v\f\r") is None
 
-    def _encode_piece(self, piece: str) -> bytes:
-        spelled = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+    def encode_word(self, word: bytes) -> bytes:
+        """The token ids of one word, or of any other piece of text, by the tokenizer's own merges."""
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The token ids of a whole text."""
-        if self.pattern is None:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if not text.isascii():
-            # Each letter is lower-cased by itself, so a sigma that ends a word stays a plain one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text.lower())))
+        if not self.by_word:
+            return self.encode_word(text.encode())
+        return b"".join(map(self.words.__getitem__, text.encode().split()))

@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-# Entries a task keeps in a word table before it starts afresh; about 100 bytes each.
-REMEMBERED_WORDS = 500_000
+# Entries a task keeps in a word table before it starts afresh, and the longest word it keeps:
+# at most some 40 MB for each table.
+REMEMBERED_WORDS = 200_000
+LONGEST_WORD = 64
 
 
 class WordTable(dict):
@@ -26,9 +28,11 @@ class WordTable(dict):
         self.limit = limit
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.compute(word)
+        value = self.compute(word)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -18,17 +18,17 @@ ODD = ["", " \n\t", "Σίσυφος ΣΑΣ", "é é ﬁ İstanbul", "<|endoftex
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_the_tokenizer(name):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_spec(name))
-    for text in [*ODD, words(1, 50), "don't stop!!! ,,, 3.14"]:
+    every = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    # Every character of the first three planes, between letters and alone.
+    letters = ["".join(f"a{c}s {c}\n" for c in every[k : k + 2000]) for k in range(0, len(every), 2000)]
+    for text in [*ODD, *letters, words(1, 50), "don't stop!!! ,,, 3.14", "x<|startoftext|><|ENDOFTEXT|> y"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
