@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.tokenization import TextEncoder, tokenizer_spec
 from strata.llm.words import LONGEST_WORD, REMEMBERED_WORDS, slices
-from strata.session import checkpoint_dir, warehouse_root
+from strata.session import checkpoint_dir, cut_lineage, warehouse_root
 from strata.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -34,25 +34,45 @@ TOKENIZER = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
 
 
-def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """word and n: how often each word of up to 64 bytes stands in all texts, between ASCII white space."""
+def word_counts(docs: DataFrame, text_col: str, spec: str) -> DataFrame:
+    """word and n: how often each piece of up to 64 bytes, as the tokenizer splits texts, stands in all of them."""
+    shared = docs.sparkSession.sparkContext.broadcast(spec)  # the tokenizer's file: one size for any corpus
 
-    def emit(found: Counter) -> pa.RecordBatch:
-        batch = [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
+    def emit(found: Counter, encoder: TextEncoder) -> pa.RecordBatch:
+        total: Counter = Counter()
+        for word, n in found.items():
+            for piece in encoder.pieces(word.decode()):
+                total[piece] += n
         found.clear()
-        return pa.RecordBatch.from_arrays(batch, names=["word", "n"])
+        kept = [(w, n) for w, n in zip(map(str.encode, total), total.values()) if len(w) <= LONGEST_WORD]
+        words, counts = zip(*kept) if kept else ([], [])
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], names=["word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        encoder, found = TextEncoder(shared.value), Counter()
         for batch in slices(batches, "text"):
             for text in batch.column("text").to_pylist():
                 found.update((text or "").encode().split())
             if len(found) >= REMEMBERED_WORDS:
-                yield emit(found)
-        yield emit(found)
+                yield emit(found, encoder)
+        yield emit(found, encoder)
 
-    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word binary, n long")
-    return counted.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame, words: int) -> list[bytes]:
+    """The most frequent words, ``words`` at most, without those that are as frequent as the first one left out.
+
+    Frequencies are compared by eighths of a doubling, so that a few hundred
+    sums tell where to cut and no more than ``words`` rows reach the driver.
+    """
+    counts = cut_lineage(counts.where(F.col("n") > 1).withColumn("level", F.floor(F.log2("n") * 8)), "word-counts")
+    room, least = words, None
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        if n > room:
+            break
+        room, least = room - n, level
+    return [bytes(r["word"]) for r in counts.where(F.col("level") >= least).select("word").collect()] if least is not None else []
 
 
 def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
@@ -138,25 +158,23 @@ class LexiconCoder:
     def __init__(self, spec: str, flat: np.ndarray):
         self.encoder = TextEncoder(spec)
         self.lexicon = Lexicon(flat)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         tokenizer = self.encoder.tokenizer
         self.plain = json.loads(spec).get("decoder") is None
         self.tokens = [(tokenizer.id_to_token(k) or "").encode() for k in range(max(tokenizer.get_vocab().values()) + 1)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text as little-endian unsigned 32-bit numbers; none for a null text."""
-        if not self.encoder.by_word:
-            return [self.encoder.encode(t or "") for t in texts]
-        split = [(t or "").encode().split() for t in texts]
+        split = [self.encoder.pieces(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
-        found = {w: self.encoder.encode_word(w) if ids is None else ids for w, ids in zip(new, self.lexicon.find(new))}
-        self.known.update(found)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                del self.known[word]
+        for piece, ids in zip(new, self.lexicon.find(list(map(str.encode, new)))):
+            self.known[piece] = self.encoder.encode_piece(piece) if ids is None else ids
+        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > LONGEST_WORD:
+                del self.known[piece]
         return out
 
     def decode(self, ids: bytes) -> str:
@@ -183,10 +201,9 @@ def share_lexicon(spark: SparkSession, flat: np.ndarray) -> str:
 
 
 def corpus_lexicon(docs: DataFrame, text_col: str, spec: str, words: int = LEXICON_WORDS) -> np.ndarray:
-    """Compile the ``words`` most frequent words of all texts."""
-    top = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(words).collect()
+    """Compile the most frequent words of all texts, ``words`` at most."""
     encoder = TextEncoder(spec)
-    return compile_lexicon({bytes(r["word"]): encoder.encode_word(bytes(r["word"])) for r in top})
+    return compile_lexicon({word: encoder.encode_piece(word.decode()) for word in frequent_words(word_counts(docs, text_col, spec), words)})
 
 
 def with_tokens(docs: DataFrame, text_col: str, spec: str, name: str = "tokens", words: int = LEXICON_WORDS) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from strata.llm.lexicon import Lexicon, LexiconCoder, compile_lexicon, document_token_digests, with_tokens
+from strata.llm.lexicon import Lexicon, LexiconCoder, compile_lexicon, document_token_digests, frequent_words, with_tokens, word_counts
 from strata.llm.tokenization import tokenizer_spec
 from tests.llm.helpers import documents, folder, words
 
@@ -56,6 +56,14 @@ def test_digests_equal_the_tokenizer(spark):
         assert r["decoded_sha256"] == hashlib.sha256(plain.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_frequent_words_are_counted_over_all_texts(spark):
+    spec = tokenizer_spec("word_bpe_49k.json")
+    docs = documents(spark, {1: "A a b b a a b b c", 2: "a a a a b b b b c d", 3: None})
+    assert sorted(frequent_words(word_counts(docs, "text", spec), 2)) == [b"a", b"b"]
+    assert sorted(frequent_words(word_counts(docs, "text", spec), 3)) == [b"a", b"b", b"c"]
+    assert frequent_words(word_counts(docs, "text", spec), 1) == []
+
+
 def test_other_columns_stay(spark):
     rows = documents(spark, [(1, "a b"), (1, "a b"), (None, None)]).selectExpr("*", "'x' AS ids", "1 AS word")
     out = with_tokens(rows, "text", tokenizer_spec("word_bpe_49k.json"))

@@ -28,7 +28,8 @@ def test_encoder_equals_the_tokenizer(name):
     every = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
     # Every character of the first three planes, between letters and alone.
     letters = ["".join(f"a{c}s {c}\n" for c in every[k : k + 2000]) for k in range(0, len(every), 2000)]
-    for text in [*ODD, *letters, words(1, 50), "don't stop!!! ,,, 3.14", "x<|startoftext|><|ENDOFTEXT|> y"]:
+    pairs = " ".join(a + b for a in every[:0x250] for b in every[:0x250:7])
+    for text in [*ODD, *letters, pairs, words(1, 50), "don't stop!!! ,,, 3.14", "x<|startoftext|><|ENDOFTEXT|> y"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
