@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import gold, history, merge, reports
 from strata.operators.merge import find_orphans
+from strata.operators.trend import daily_figures
 from strata.sources.tables import read_table
 
 
@@ -92,6 +93,11 @@ def gold_children_per_entity(spark: SparkSession, root: str) -> DataFrame:
     return gold.with_ratios(gold_summary(spark, root))
 
 
+def gold_kpi_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue size, categories, tiers and average kit after each day of the snapshot history."""
+    return daily_figures(read_table(spark, root, "snapshot_docs"))
+
+
 def gold_powers_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Entities per power count, zero included."""
     return reports.histogram(_stats(spark, root), "power_count")

@@ -11,11 +11,16 @@ landing rows once and read them afterwards instead of fetching again.
 
 from __future__ import annotations
 
+import base64
 import datetime
 import http.client
+import threading
+import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,6 +31,9 @@ TIMEOUT_SECONDS = 30
 # Pages that a task holds at once.
 ROWS = 64
 
+# HTTP status, media type and body.
+Answer = tuple[int | None, str | None, str | None]
+
 
 def _text(content: bytes) -> str | None:
     """The content as UTF-8, or None if it is something else."""
@@ -35,15 +43,57 @@ def _text(content: bytes) -> str | None:
         return None
 
 
-def _fetch_one(uri: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+def _read_data_uri(uri: str) -> Answer:
+    """The media type and content of a ``data:`` URI; broken base64 is an error."""
+    head, comma, data = uri.partition(":")[2].partition(",")
+    if not comma:
+        raise ValueError("data URI without a comma")
+    content = urllib.parse.unquote_to_bytes(data)
+    if head.lower().endswith(";base64"):
+        content = base64.b64decode(b"".join(content.split()), validate=True)
+    return 200, head.split(";")[0].strip().lower() or "text/plain", _text(content)
+
+
+def _read_answer(uri: str, timeout: float, deadline: float) -> Answer:
+    """Status, media type and whole body of what answers, error answers included."""
     try:
-        with urllib.request.urlopen(uri, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            return status, _media_type(resp.headers), _text(resp.read())
-    except urllib.error.HTTPError as err:
-        return err.code, _media_type(err.headers), _text(err.read()) if err.fp else None
-    except (OSError, ValueError, http.client.HTTPException):
-        return None, None, None
+        answer = urllib.request.urlopen(uri, timeout=timeout)
+    except urllib.error.HTTPError as error:
+        answer = error
+    parts = []
+    with answer:
+        while part := answer.read1(1 << 16) if hasattr(answer, "read1") else answer.read(1 << 16):
+            parts.append(part)
+            if time.monotonic() > deadline:
+                raise TimeoutError
+        missing = getattr(answer, "length", None)
+        if missing:
+            raise http.client.IncompleteRead(b"", missing)
+        return getattr(answer, "status", None) or 200, _media_type(answer.headers), _text(b"".join(parts))
+
+
+def _fetch_one(uri: str, timeout: float) -> Answer:
+    """What a URI gives within ``timeout`` seconds, or three times None.
+
+    A wait for a name or a slow answer can't be cut short from outside, so it
+    has a thread of its own, which is left behind once time is up and ends
+    with its next read.
+    """
+    found: list[Answer] = []
+
+    def run() -> None:
+        with suppress(OSError, ValueError, http.client.HTTPException):
+            found.append(_read_answer(uri, timeout, time.monotonic() + timeout))
+
+    scheme = uri.partition(":")[0].strip().lower()
+    if scheme == "data":
+        with suppress(ValueError):
+            return _read_data_uri(uri)
+    elif scheme in ("http", "https", "file"):
+        reader = threading.Thread(target=run, daemon=True)
+        reader.start()
+        reader.join(timeout)
+    return found[0] if found else (None, None, None)
 
 
 def _media_type(headers) -> str | None:
@@ -69,7 +119,7 @@ def fetch_landing_rows(requests: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
                 stamps, answers = [], []
                 for uri in b["uri"]:
                     stamps.append(datetime.datetime.now(datetime.UTC).replace(tzinfo=None, microsecond=0))
-                    answers.append(_fetch_one(uri, timeout))
+                    answers.append(_fetch_one(uri or "", timeout))
                 if not timed:
                     b["requested_at"] = pd.to_datetime(stamps)
                 b["http_status"] = pd.array([x[0] for x in answers], dtype="Int32")
