@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from strata.plans import bronze, crawls, gold, landing, models, silver, sketches, streams, views
+from strata.plans import bronze, crawls, gold, landing, models, published, silver, sketches, streams, views
 
-_MODULES = (gold, bronze, silver, landing, crawls, sketches, views, streams, models)
+_MODULES = (gold, bronze, silver, landing, crawls, sketches, views, published, streams, models)
 
 JOBS = {
     name: fn
