@@ -11,16 +11,17 @@ def json_document(col: Column | str) -> Column:
     """The variant value of a text that is one JSON object, surrounding whitespace allowed; else NULL.
 
     Spark's JSON functions read the first value and ignore what follows, so
-    ``{...} xyz`` alone would pass. Three conditions pin the text down: it
-    starts with ``{``; wrapped in ``[...]`` it is an array of exactly one
-    value; and placed as a field value in ``{"k":...}`` it still parses,
-    which rejects a stray ``]`` after the object. Single quotes are not JSON.
+    ``{...} xyz`` alone would pass. The text is therefore parsed as the first
+    entry of an array whose second and last entry is the text's own checksum:
+    only if nothing but whitespace surrounds the object does the checksum
+    come right after it. Single quotes are not JSON.
     """
     c = F.col(col) if isinstance(col, str) else col
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    closed = F.try_parse_json(F.concat(F.lit('{"k":'), c, F.lit("}"))).isNotNull()
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(c.rlike(r"^\s*\{") & closed & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    mark = F.xxhash64(c).cast("string")
+    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"#'), mark, F.lit('"]')))
+    # As a lambda's argument the parsed array is computed once for both uses.
+    whole = lambda x: F.when(F.try_variant_get(x, "$[1]", "string") == F.concat(F.lit("#"), mark), F.try_variant_get(x, "$[0]", "variant"))
+    return F.when(c.rlike(r"^\s*\{"), F.transform(F.array(array), whole)[0])
 
 
 def is_json_object(col: Column | str) -> Column:

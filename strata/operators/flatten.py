@@ -10,12 +10,14 @@ element and child keeps its 0-based position, which the merge order needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.functions.documents import is_json_object, json_document, typed
-from strata.spec import CHILD_KINDS, NAME_LIMIT, PAGE_DDL, RULES_DDL
+from strata.functions.documents import json_document, typed
+from strata.spec import CHILD_KINDS, NAME_LIMIT, PAGE_DDL, RULES_DDL, VERSION_DDL
 
 
 def parse_pages(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
@@ -127,9 +129,16 @@ def explode_all_children(elements: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def parse_objects(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
+    """``parse_pages`` for pages that must all be JSON objects; reading any other page is an error."""
+    parsed = parse_pages(pages, ddl)
+    where = F.concat(F.lit("page is not a JSON object: "), F.col("snapshot_id"), F.lit("/"), F.col("part_no"))
+    return parsed.withColumn("items", F.when(F.col("is_object"), F.col("items")).otherwise(F.raise_error(where)))
+
+
 def flatten_entities(pages: DataFrame) -> DataFrame:
     """snapshot_id, part_no, pos, id, name, tier, category for every element."""
-    parsed = parse_pages(pages)
+    parsed = parse_objects(pages, VERSION_DDL)
     return explode_elements(parsed, ["snapshot_id", "part_no"]).select(
         "snapshot_id", "part_no", F.col("pos").cast("int").alias("pos"), *entity_columns()
     )
@@ -137,7 +146,7 @@ def flatten_entities(pages: DataFrame) -> DataFrame:
 
 def flatten_children(pages: DataFrame, kind: str) -> DataFrame:
     """snapshot_id, part_no, pos, child_pos, id, entity_id, name, description."""
-    elements = explode_elements(parse_pages(pages), ["snapshot_id", "part_no"])
+    elements = explode_elements(parse_objects(pages), ["snapshot_id", "part_no"])
     rows = explode_children(elements, kind, ["snapshot_id", "part_no", "pos"])
     c = F.col("c")
     return rows.select(
@@ -152,19 +161,6 @@ def flatten_children(pages: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def require_objects(pages: DataFrame) -> None:
-    """Raise if any page is not a JSON object (one cheap pass over the pages)."""
-    bad = (
-        pages.where(~is_json_object("payload"))
-        .select("snapshot_id", "part_no")
-        .limit(5)
-        .collect()
-    )
-    if bad:
-        where = ", ".join(f"{r.snapshot_id}/{r.part_no}" for r in bad)
-        raise ValueError(f"page is not a JSON object: {where}")
-
-
 def column_violations(pages: DataFrame, limit: int = NAME_LIMIT, parsed: DataFrame | None = None) -> DataFrame:
     """Every NOT NULL and length violation of the given (distinct) pages.
 
@@ -173,40 +169,27 @@ def column_violations(pages: DataFrame, limit: int = NAME_LIMIT, parsed: DataFra
     may carry the pages already parsed (``is_object`` and ``items``).
     """
     parsed = parse_pages(pages, RULES_DDL) if parsed is None else parsed
-    page_rows = parsed.where(~F.col("is_object")).select(
-        F.lit("page").alias("kind"),
-        "snapshot_id",
-        "part_no",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("int").alias("child_pos"),
-        F.lit("not_object").alias("rule"),
-        F.lit("fail").alias("action"),
-    )
-    elements = explode_elements(parsed, ["snapshot_id", "part_no"])
-    entity_rows = elements.select(
-        F.lit("entity").alias("kind"),
-        "snapshot_id",
-        "part_no",
-        F.col("pos").cast("int").alias("pos"),
-        F.lit(None).cast("int").alias("child_pos"),
-        F.explode(entry_rules(F.col("e"), limit)).alias("rule"),
-        F.lit("fail").alias("action"),
-    )
-    out = page_rows.unionByName(entity_rows)
-    for kind in CHILD_KINDS:
-        kids = explode_children(elements, kind, ["snapshot_id", "part_no", "pos"])
-        out = out.unionByName(
-            kids.select(
-                F.lit(kind).alias("kind"),
-                "snapshot_id",
-                "part_no",
-                F.col("pos").cast("int").alias("pos"),
-                F.col("child_pos").cast("int").alias("child_pos"),
-                F.explode(entry_rules(F.col("c"), limit)).alias("rule"),
-                F.lit("coerce").alias("action"),
-            )
-        )
-    return out
+    kind_of = "array<struct<kind: string, pos: int, child_pos: int, rule: string, action: string>>"
+    none = F.array().cast(kind_of)
+
+    def broken(kind: str, entry: Column, pos: Column, child_pos: Column, action: str) -> Column:
+        row = lambda rule: F.struct(F.lit(kind), pos.cast("int"), child_pos.cast("int"), rule, F.lit(action))
+        return F.transform(entry_rules(entry, limit), row).cast(kind_of)
+
+    def in_child(kind: str, pos: Column) -> Callable[[Column, Column], Column]:
+        return lambda c, k: broken(kind, c, pos, k, "coerce")
+
+    def in_element(e: Column, pos: Column) -> Column:
+        found = [broken("entity", e, pos, F.lit(None), "fail")]
+        for kind, key in CHILD_KINDS.items():
+            found.append(F.coalesce(F.flatten(F.transform(e[key], in_child(kind, pos))), none))
+        return F.concat(*found)
+
+    # One array for each page, so that a page is parsed once for all kinds of violations.
+    page = F.array(F.struct(F.lit("page"), F.lit(None), F.lit(None), F.lit("not_object"), F.lit("fail"))).cast(kind_of)
+    found = F.when(~F.col("is_object"), page).otherwise(F.coalesce(F.flatten(F.transform("items", in_element)), none))
+    rows = parsed.select("snapshot_id", "part_no", F.inline(found))
+    return rows.select("kind", "snapshot_id", "part_no", "pos", "child_pos", "rule", "action")
 
 
 def snapshot_verdicts(parsed: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:

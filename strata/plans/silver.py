@@ -22,9 +22,8 @@ from strata.operators.flatten import (
     flatten_children,
     flatten_entities,
     parse_pages,
-    require_objects,
 )
-from strata.session import warehouse_root
+from strata.session import cut_lineage, warehouse_root
 from strata.sources.snapshots import latest_snapshot, latest_snapshot_id, snapshot_pages
 from strata.sources.tables import VersionedTables, input_identity, read_table
 from strata.spec import NAME_LIMIT, VERSION_DDL
@@ -66,14 +65,16 @@ def _pages(spark: SparkSession, root: str, snapshot_id: int | None, source: str
 def validated_elements(pages: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     """Element rows of one snapshot's pages, or ``RejectedSnapshot``.
 
-    The check is one action that returns at most five failing rows.
+    The pages are parsed once; their elements are written to shared storage,
+    and the check, which returns at most five failing rows, reads them there.
     """
-    fails = column_violations(pages, limit).where(F.col("action") == "fail")
-    bad = fails.limit(5).collect()
+    flagged = cut_lineage(history.flagged_elements(pages, limit), "snapshot-elements")
+    bad = flagged.where(~F.col("is_object") | F.col("bad")).select("snapshot_id", "part_no", "pos", "is_object").limit(5).collect()
     if bad:
-        detail = "; ".join(f"{r.kind} {r.snapshot_id}/{r.part_no}/{r.pos}: {r.rule}" for r in bad)
+        why = {True: "element with missing id or bad name", False: "page is not a JSON object"}
+        detail = "; ".join(f"{r.snapshot_id}/{r.part_no}/{r.pos}: {why[r.is_object]}" for r in bad)
         raise RejectedSnapshot(f"snapshot rejected: {detail}")
-    return explode_elements(parse_pages(pages))
+    return flagged.where(F.col("pos").isNotNull()).select(*history.PAGE_META, "pos", "e")
 
 
 def bronze_latest_snapshot(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
@@ -84,21 +85,18 @@ def bronze_latest_snapshot(spark: SparkSession, root: str, source: str | None =
 def silver_flatten_entities(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """Entity elements of one snapshot with positions and lifted names."""
     pages = _pages(spark, root, snapshot_id)
-    require_objects(pages)
     return flatten_entities(pages).dropDuplicates(["snapshot_id", "part_no", "pos"])
 
 
 def silver_flatten_powers(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """starPowers entries of one snapshot with their parent's id and positions."""
     pages = _pages(spark, root, snapshot_id)
-    require_objects(pages)
     return flatten_children(pages, "power").dropDuplicates(["snapshot_id", "part_no", "pos", "child_pos"])
 
 
 def silver_flatten_gadgets(spark: SparkSession, root: str, snapshot_id: int | None = None) -> DataFrame:
     """gadgets entries of one snapshot with their parent's id and positions."""
     pages = _pages(spark, root, snapshot_id)
-    require_objects(pages)
     return flatten_children(pages, "gadget").dropDuplicates(["snapshot_id", "part_no", "pos", "child_pos"])
 
 
