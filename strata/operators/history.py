@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.documents import is_json_object, json_document
+from strata.functions.documents import json_document
 from strata.operators.flatten import (
     count_bad_elements,
     is_bad,
@@ -48,14 +48,6 @@ def verdicts(docs: DataFrame, limit: int = NAME_LIMIT) -> DataFrame:
     return snapshot_verdicts(parse_pages(docs.select(*PAGE_COLUMNS), ENTITY_RULES_DDL), limit)
 
 
-def object_snapshots(docs: DataFrame) -> DataFrame:
-    """snapshot_id of snapshots whose pages all parse as JSON objects."""
-    pages = docs.select("snapshot_id", is_json_object("payload").alias("ok"))
-    return pages.groupBy("snapshot_id").agg(F.bool_and("ok").alias("ok")).where("ok").select(
-        "snapshot_id"
-    )
-
-
 def collapse_copies(elements: DataFrame) -> DataFrame:
     """Element rows with page copies collapsed.
 
@@ -219,9 +211,10 @@ def entity_changes(docs: DataFrame) -> DataFrame:
 
     Snapshots with a non-object page are left out of the sequence.
     """
-    keep = cut_lineage(object_snapshots(docs), "object_snapshots")
+    flagged = cut_lineage(flagged_elements(docs, ddl=VERSION_DDL), "elements")
+    keep = flagged.groupBy("snapshot_id").agg(F.bool_and("is_object").alias("ok")).where("ok").select("snapshot_id")
     seq = snapshot_sequence(docs, keep)
-    elements = history_elements(docs, VERSION_DDL).join(keep, "snapshot_id", "left_semi")
+    elements = flagged.where(F.col("pos").isNotNull()).join(keep, "snapshot_id", "left_semi")
     return diff_snapshots(elements, seq)
 
 
