@@ -1,12 +1,14 @@
 """Documents that hold benchmark items, also edited or paraphrased ones.
 
-A document and an item that share any run of three words, however common, are
-aligned word by word by the method of Smith and Waterman: a match counts 1, a
-changed, added or missing word -1. The score is the best alignment over the
-item's length, so a whole copy scores 1 and a copy with one word in five
-changed about 0.6. A copy without any such run is not found;
-unless the item is very short, it reaches half the item's length only if words
-are added after about every second one.
+A document and an item are aligned if they share a seed: a run of three words
+that few documents hold. An item whose runs are mostly common ones, be it for
+its wording or because many documents hold the item itself, has all its runs
+as seeds. Pairs are aligned word by word by the method of Smith and Waterman:
+a match counts 1, a changed, added or missing word -1. The score is the best
+alignment over the item's length, so a whole copy scores 1 and a copy with one
+word in five changed about 0.6. A copy without any seed is not found; unless
+the item is very short, it reaches half the item's length only if words are
+added or changed after about every second one, or if only common runs are left.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from strata.sources.tables import read_table
 
 SEED_WORDS = 3
 LEAST_SCORE = 0.5
+# A run of words is common if more than this share of all documents holds it.
+COMMON_SHARE = 0.001
 MARKS = b".,;:!?\"'()[]"
 
 
@@ -115,6 +119,20 @@ def _alignments(least_score: float):
     return run
 
 
+def seed_runs(shared: DataFrame, runs: DataFrame, documents: int) -> DataFrame:
+    """The rows of ``runs`` (item, version, run) that lead to an alignment.
+
+    ``shared`` has a row for each document and run. Rareness is measured
+    against the number of documents; copies of an item make its runs neither
+    rarer nor commoner than each other. Common runs are passed over if at
+    least half of the item's runs, of those that documents hold, are rare.
+    """
+    held = shared.groupBy("run").agg((F.count(F.lit(1)) <= COMMON_SHARE * documents).cast("int").alias("_rare"))
+    marked = runs.join(held, "run")
+    shares = marked.groupBy("item", "version").agg(F.avg("_rare").alias("_share"))
+    return marked.join(shares, ["item", "version"]).where((F.col("_rare") == 1) | (F.col("_share") < 0.5)).select("item", "version", "run")
+
+
 def benchmark_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", least_score: float = LEAST_SCORE,
@@ -134,7 +152,7 @@ def benchmark_leaks(
     bits = docs.sparkSession.sparkContext.broadcast(member_bits(runs.select("run"), F.col("run")))
     shared = cut_lineage(texts.mapInArrow(_shared_runs(bits), "id long, run long, low long, high long"), "shared-runs")
     pairs = cut_lineage(
-        shared.join(runs, "run").groupBy("id", "item", "version").agg(F.min("low").alias("low"), F.max("high").alias("high")),
+        shared.join(seed_runs(shared, runs, texts.count()), "run").groupBy("id", "item", "version").agg(F.min("low").alias("low"), F.max("high").alias("high")),
         "candidates",
     )
     candidates, _ = split_by_members(texts, "id", pairs, "id")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from strata.llm.decontamination import align, benchmark_leaks, document_benchmark_leaks, without_leaks
+from strata.llm.decontamination import align, benchmark_leaks, document_benchmark_leaks, seed_runs, without_leaks
 from tests.llm.helpers import documents, folder, words
 
 ITEMS = "item_id long, text string"
@@ -76,3 +76,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], ITEMS)
     assert benchmark_leaks(documents(spark, {1: words(1, 20)}), none).count() == 0
     assert benchmark_leaks(documents(spark, {}), spark.createDataFrame([(1, words(1, 20))], ITEMS)).count() == 0
+
+
+def test_common_runs_are_seeds_only_where_rare_ones_are_few(spark):
+    # Runs 1 to 3 are in all documents, runs 4 to 6 in one, run 7 in none.
+    shared = spark.range(5000).selectExpr("id", "explode(array(1L, 2L, 3L)) AS run").union(spark.sql("SELECT 1L, explode(array(4L, 5L, 6L))"))
+    items = {1: [1, 4, 5, 7], 2: [1, 2, 3, 4], 3: [2, 7]}
+    runs = spark.createDataFrame([(i, 0, r) for i, found in items.items() for r in found], "item long, version long, run long")
+    seeds = {(r["item"], r["run"]) for r in seed_runs(shared, runs, 5000).collect()}
+    assert seeds == {(1, 4), (1, 5), (2, 1), (2, 2), (2, 3), (2, 4), (3, 2)}
