@@ -10,7 +10,7 @@ distinct raw values, not on every row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.ladder import ladder_rank, lookup
@@ -35,12 +35,25 @@ def dimension_counts(entities: DataFrame, col: str) -> DataFrame:
     )
 
 
-def dimension_members(entities: DataFrame, col: str) -> DataFrame:
+def first_items(rows: DataFrame, group: str, order: list[str], max_items: int) -> DataFrame:
+    """``group`` and ``items``: the values of ``_v`` in the first ``max_items`` rows of each group, joined with ', '.
+
+    Each task passes on no more than ``max_items`` rows of a group, so no full
+    list is ever built.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    first = rows.where(F.col("_v").isNotNull()).withColumn("_place", place).where(F.col("_place") <= max_items)
+    pairs = F.collect_list(F.struct(F.col("_place").alias("k"), F.col("_v").alias("v")))
+    return first.groupBy(group).agg(_join_sorted(pairs).alias("items"))
+
+
+def dimension_members(entities: DataFrame, col: str, max_items: int | None = None) -> DataFrame:
     """Per group of ``col``: label, _key, entity_count and members.
 
     members joins every name of the group with ', ', ordered by the case- and
-    accent-free name and then by code points; duplicates are kept and the
-    list is never cut. The ordering is a range-partitioned shuffle on
+    accent-free name and then by code points; duplicates are kept. With
+    ``max_items`` it has the first names only, and the count stays that of
+    the whole group. Without it the list is never cut. The ordering then is a range-partitioned shuffle on
     (group, folded name, name), so a large group is spread over several
     tasks; each task joins its slice of every group into one chunk, and the
     final aggregate only concatenates a group's chunks in partition order.
@@ -52,6 +65,12 @@ def dimension_members(entities: DataFrame, col: str) -> DataFrame:
         accent_case_key(F.col("name")).alias("_k"),
         F.col("name").alias("_v"),
     )
+    if max_items is not None:
+        members = first_items(keyed, "_key", ["_k", "_v"], max_items).withColumnRenamed("_key", "_of")
+        counts = dimension_counts(entities, col)
+        return counts.join(members, F.col("_key").eqNullSafe(F.col("_of")), "left").select(
+            "_key", "label", "entity_count", F.col("items").alias("members")
+        )
     ranged = keyed.repartitionByRange("_key", "_k", "_v").withColumn("_part", F.spark_partition_id())
     chunks = ranged.groupBy("_key", "_part").agg(
         F.min("_raw").alias("_label"),
@@ -71,9 +90,9 @@ def dimension_members(entities: DataFrame, col: str) -> DataFrame:
     return g.select("_key", "label", "entity_count", _join_sorted(F.col("_parts")).alias("members"))
 
 
-def by_category(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
-    """category, entity_count, members; NULL shown as 'Unknown'; largest first."""
-    g = dimension_members(entities, "category")
+def by_category(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int | None = None) -> DataFrame:
+    """category, entity_count, members (the first ``max_items``, if given); NULL shown as 'Unknown'; largest first."""
+    g = dimension_members(entities, "category", max_items)
     return (
         g.select(
             F.coalesce("label", F.lit(spec.null_label)).alias("category"),
@@ -86,9 +105,9 @@ def by_category(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
-def by_tier(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
-    """tier, entity_count, members, tier_rank; ladder order, then label."""
-    g = dimension_members(entities, "tier")
+def by_tier(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int | None = None) -> DataFrame:
+    """tier, entity_count, members (the first ``max_items``, if given), tier_rank; ladder order, then label."""
+    g = dimension_members(entities, "tier", max_items)
     label = F.coalesce("label", F.lit(spec.null_label))
     rank = ladder_rank(label, [*spec.ladder, spec.null_label])
     return (
@@ -196,19 +215,23 @@ def order_by_measure(df: DataFrame, measure: str) -> DataFrame:
 
 
 def children_per_entity(
-    entities: DataFrame, children: DataFrame, count_name: str, names_name: str
+    entities: DataFrame, children: DataFrame, count_name: str, names_name: str, max_items: int | None = None
 ) -> DataFrame:
-    """Per entity: number of child rows and their names in ascending child id."""
-    pairs = F.struct(F.col("id").alias("k"), F.col("name").alias("v"))
-    agg = children.groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias(count_name), F.collect_list(pairs).alias("_pairs")
-    )
+    """Per entity: number of child rows and their names in ascending child id, the first ``max_items`` if given."""
+    if max_items is None:
+        pairs = F.collect_list(F.struct(F.col("id").alias("k"), F.col("name").alias("v")))
+        agg = children.groupBy("entity_id").agg(F.count(F.lit(1)).alias(count_name), _join_sorted(pairs).alias("_names"))
+    else:
+        names = first_items(children.select("entity_id", "id", F.col("name").alias("_v")), "entity_id", ["id"], max_items)
+        agg = children.groupBy("entity_id").agg(F.count(F.lit(1)).alias(count_name)).join(
+            names.withColumnRenamed("items", "_names"), "entity_id", "left"
+        )
     e = entities.select("id", "name", "tier", "category")
     j = e.join(agg.withColumnRenamed("entity_id", "id").withColumnRenamed("name", "_n"), "id", "left")
     out = j.select(
         "id", "name", "tier", "category",
         F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name),
-        F.when(F.col("_pairs").isNotNull(), _join_sorted(F.col("_pairs"))).alias(names_name),
+        F.col("_names").alias(names_name),
     )
     return order_by_measure(out, count_name)
 

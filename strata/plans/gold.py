@@ -23,14 +23,14 @@ def _stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def gold_by_category(spark: SparkSession, root: str) -> DataFrame:
+def gold_by_category(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
     """Entities per category with their names, largest first."""
-    return gold.by_category(_entities(spark, root))
+    return gold.by_category(_entities(spark, root), max_items=max_items)
 
 
-def gold_by_tier(spark: SparkSession, root: str) -> DataFrame:
+def gold_by_tier(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
     """Entities per tier with their names, in ladder order."""
-    return gold.by_tier(_entities(spark, root))
+    return gold.by_tier(_entities(spark, root), max_items=max_items)
 
 
 def gold_category_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -63,17 +63,17 @@ def gold_entity_statistics(spark: SparkSession, root: str) -> DataFrame:
     return gold.order_by_measure(_stats(spark, root), "total_children")
 
 
-def gold_powers_per_entity(spark: SparkSession, root: str) -> DataFrame:
+def gold_powers_per_entity(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
     """Number and names of each entity's powers."""
     return gold.children_per_entity(
-        _entities(spark, root), read_table(spark, root, "hero_powers"), "power_count", "power_names"
+        _entities(spark, root), read_table(spark, root, "hero_powers"), "power_count", "power_names", max_items
     )
 
 
-def gold_gadgets_per_entity(spark: SparkSession, root: str) -> DataFrame:
+def gold_gadgets_per_entity(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
     """Number and names of each entity's gadgets."""
     return gold.children_per_entity(
-        _entities(spark, root), read_table(spark, root, "hero_gadgets"), "gadget_count", "gadget_names"
+        _entities(spark, root), read_table(spark, root, "hero_gadgets"), "gadget_count", "gadget_names", max_items
     )
 
 
