@@ -26,7 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
         .limit(rows)
     )
     # At most ``rows`` pairs of numbers, whatever the corpus holds.
-    return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("text", "label")
 
 
 def scored(texts: Column, score: Callable[[], Callable[[str | None], float]], docs: DataFrame) -> Column:

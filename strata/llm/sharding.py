@@ -72,13 +72,14 @@ def kd_tree_shards(
     Give the number of shards, or the bytes a shard should have. Rows with
     equal metadata are parted by a hash of ``id_col``, so a value that a
     third of all rows share is split like any other. Rows equal in the id too
-    stay together. Null sizes count as 0; an empty table gives an empty one.
+    stay together. Null sizes count as 0; an empty table gives an empty one. A
+    column ``shard`` of ``rows`` is replaced; all others stay, whatever their names.
     """
+    size, at = F.coalesce(F.col(size_col), F.lit(0)).cast("double"), F.struct(*_coordinates(rows, id_col, dimensions))
     placed = cut_lineage(
-        rows.select("*", F.struct(*_coordinates(rows, id_col, dimensions)).alias("_at"), F.lit(0).alias("_node")),
-        "kd-rows",
+        rows.select(F.struct("*").alias("_row"), size.alias("_size"), at.alias("_at"), F.lit(0).alias("_node")), "kd-rows"
     )
-    weight = F.coalesce(F.col(size_col), F.lit(0)).cast("double")
+    weight = F.col("_size")
     total = placed.agg(F.sum(weight)).first()[0] or 0.0
     count = shards or max(1, math.ceil(total / target_bytes))
     slack = TOLERANCE * total / count
@@ -103,7 +104,8 @@ def kd_tree_shards(
         for node, leaves in todo.items():
             halves[node], halves[node + leaves // 2] = leaves // 2, leaves - leaves // 2
         todo = {node: leaves for node, leaves in halves.items() if leaves > 1}
-    return placed.withColumnRenamed("_node", "shard").drop("_at")
+    kept = [F.col("_row").getField(c).alias(c) for c in rows.columns if c != "shard"]
+    return placed.select(*kept, F.col("_node").alias("shard"))
 
 
 def _dimension(index: Column) -> Column:

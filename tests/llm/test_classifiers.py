@@ -1,7 +1,7 @@
 """Quality and toxicity scores: accuracy on held-out rows of a corpus made up for the test."""
 
-from strata.llm.quality import document_quality
-from strata.llm.toxicity import document_toxicity
+from strata.llm.quality import document_quality, with_quality
+from strata.llm.toxicity import document_toxicity, with_toxicity
 from tests.llm.helpers import documents, folder, words
 
 
@@ -19,3 +19,11 @@ def test_held_out_rows_are_told_apart(spark):
         assert sorted(r["doc_id"] for r in rows) == sorted(texts) and all(0 <= r["score"] <= 1 for r in rows)
         held = [r for r in rows if r["held_out"] and r["doc_id"] < 1000]
         assert sum(r["predicted"] == labels[r["doc_id"]][at] for r in held) >= 0.95 * len(held) > 0
+
+
+def test_documents_may_have_a_column_of_any_name(spark):
+    docs = documents(spark, {k: words(k, 20) + " zank" * (k % 2) for k in range(60)}).selectExpr("*", "'x' AS label", "1 AS quality", "2 AS toxic", "3 AS _id")
+    labels = spark.createDataFrame([(k, k % 2, k % 2) for k in range(60)], "doc_id long, quality int, toxic int")
+    for add in (with_quality, with_toxicity):
+        out = add(docs, labels)
+        assert out.columns == [*docs.columns, "score"] and out.count() == 60

@@ -46,3 +46,11 @@ def test_repeated_and_null_ids_keep_every_row(spark):
     texts = [(None, "x y"), (None, None), (3, "same"), (3, "same")]
     rows = document_shards(spark, folder(documents=documents(spark, texts))).collect()
     assert len(rows) == 4 and len({(r["shard"], r["slot"]) for r in rows}) == 4
+
+
+def test_any_column_names_stay(spark):
+    names = ["node", "dim", "cut", "second", "low", "width", "goal", "bin", "_node", "_at"]
+    rows = spark.range(500).selectExpr("id", "10L as size", "id % 7 as source", *[f"id + {k} as {n}" for k, n in enumerate(names)])
+    dealt = kd_tree_shards(rows, "id", "size", ["source", "node"], shards=4)
+    assert dealt.columns == [*rows.columns, "shard"]
+    assert dealt.drop("shard").exceptAll(rows).count() == 0 and dealt.count() == 500
