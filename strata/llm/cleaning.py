@@ -7,6 +7,7 @@ itself, and loses no more than half of its words with the failing lines.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -27,24 +28,28 @@ SYMBOLS = "#*$%&|<>"
 # Words that end in symbols or in several exclamation or question marks.
 NOISE = regex.compile(r"[#*$%&|<>{}~^=\\][.,]?(?=\s|$)|[!?]{2,}(?=\s|$)")
 SEPARATORS = regex.compile(r"(?:^|\s)[|>»›·•/](?=\s|$)")
-BOILERPLATE = regex.compile(
+# Looked for in lower-case lines.
+BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|uses? cookies|enable javascript"
-    r"|subscribe to our|sign up for|click here|share this|lorem ipsum",
-    regex.IGNORECASE,
+    r"|subscribe to our|sign up for|click here|share this|lorem ipsum"
 )
 MARKS_IN_NOISE = 0.2  # noise marks per word
-LONGEST_MENU = 40  # words of a line that separators can make navigation
-LONGEST_NOTICE = 60  # words of a line that a boilerplate phrase can condemn
+MENU_ENTRY = 20  # words for each separator, at most, in a line of navigation
+NOTICE_PART = 60  # words for each boilerplate phrase, at most, in a line of boilerplate
 
 
 def failed_rule(line: str) -> str | None:
-    """The rule that a line with words breaks: punctuation, navigation or boilerplate."""
+    """The rule that a line with words breaks: punctuation, navigation or boilerplate.
+
+    Marks, separators and phrases count against the words of the line, so lines of all lengths are judged alike.
+    """
     count = len(line.split())
-    if count <= LONGEST_MENU and len(SEPARATORS.findall(line)) >= 2:
+    separators = len(SEPARATORS.findall(line))
+    if separators >= 2 and count <= MENU_ENTRY * separators:
         return "navigation"
     if len(NOISE.findall(line)) > MARKS_IN_NOISE * count:
         return "punctuation"
-    if count <= LONGEST_NOTICE and BOILERPLATE.search(line):
+    if count <= NOTICE_PART * len(BOILERPLATE.findall(line.lower())):
         return "boilerplate"
     return None
 

@@ -25,19 +25,36 @@ from strata.llm.words import slices
 ROLES = ("system", "user", "assistant")
 # A role that begins a turn, or goes on with one.
 STATES = [(role, begins) for role in ROLES for begins in (True, False)]
-# Distinct markers that a model knows at most; all others share one weight.
+# Markers that a model knows by name at most, and how often each must occur; all others are known by their form.
 MARKERS = 1000
+LEAST_SEEN = 10
+# The share of a marker's lines that begin a turn (and, for one known by name, of one role) from which it names a speaker.
+SPEAKS = 0.8
 MARKER = regex.compile(r"^\s*(?:#+\s*(?P<name>\w{1,20})\s*:?\s*$|[\[<(*|]+(?P<name>\w{1,20})[\]>)*|]+:?\s*|(?P<name>\w{1,20})\s*[:>]\s+)")
 
 
+def marker_of(line: str) -> str:
+    """The form and the lower-case name of a line's marker, as ``marker form name``; ``marker`` if it has none."""
+    found = MARKER.match(line)
+    if not found:
+        return "marker"
+    start = line.lstrip()[0]
+    form = "heading" if start == "#" else "bracket" if start in "[<(*|" else "plain"
+    return f"marker {form} {found['name'].lower()}"
+
+
+def form_of(marker: str) -> str:
+    """What a marker shares with all others of its form."""
+    return marker.rpartition(" ")[0] or marker
+
+
 def line_features(lines: list[str]) -> list[tuple[str, ...]]:
     """For each line: its speaker marker, its place after a blank line, its length, and how it ends."""
     out, after_blank = [], True
     for line in lines:
-        found = MARKER.match(line)
         bare = line.strip()
         out.append((
-            f"marker {found['name'].lower()}" if found else "marker",
+            marker_of(line),
             f"blank {after_blank} {not bare}",
             f"length {len(bare).bit_length()}",
             f"end {'?' if bare.endswith('?') else ':' if bare.endswith(':') else ''}",
@@ -54,10 +71,24 @@ class RoleModel:
     following: np.ndarray
     values: dict[str, np.ndarray]
     unknown: dict[str, np.ndarray]
+    speakers: frozenset[str]
+
+    def emission(self, value: str) -> np.ndarray:
+        """The log probability of a feature value in each state; a marker without its own goes by its form."""
+        kind = value.split(" ")[0]
+        if value not in self.values and kind == "marker":
+            value = form_of(value)
+        return self.values.get(value, self.unknown[kind])
+
+    def spoken(self, line: str) -> str:
+        """The first line of a turn without its marker, if that is one that names speakers."""
+        marker = marker_of(line)
+        known = marker if marker in self.values else form_of(marker)
+        return MARKER.sub("", line, count=1) if known in self.speakers else line
 
     def states(self, lines: list[str]) -> list[int]:
         """The likeliest state of each line."""
-        shown = [sum(self.values.get(v, self.unknown[v.split(" ")[0]]) for v in x) for x in line_features(lines)]
+        shown = [sum(map(self.emission, x)) for x in line_features(lines)]
         best, back = self.first + shown[0], []
         for emission in shown[1:]:
             ways = best[:, None] + self.following
@@ -90,12 +121,18 @@ def fit_roles(counts: dict[tuple[str, str], int], smoothing: float = 0.5) -> Rol
             totals[right.split(" ")[0]][int(left)] += count
     first[[k for k, (_, begins) in enumerate(STATES) if not begins]] = 1e-12
     kinds = Counter(v.split(" ")[0] for v in values)
+    starts = [k for k, (_, begins) in enumerate(STATES) if begins]
+    speakers = frozenset(
+        v for v, x in values.items()
+        if v.startswith("marker ") and (x[starts].max() if v.count(" ") > 1 else x[starts].sum()) >= SPEAKS * x.sum()
+    )
     scale = {k: totals[k] + smoothing * kinds[k] for k in totals}
     return RoleModel(
         np.log(first / first.sum()),
         np.log(following / following.sum(axis=1, keepdims=True)),
         {v: np.log(x / scale[v.split(" ")[0]]) for v, x in values.items()},
         {k: np.log(smoothing / x) for k, x in scale.items()},
+        speakers,
     )
 
 
@@ -130,12 +167,17 @@ def train_roles(labelled: DataFrame) -> RoleModel:
     )
     marker = F.col("right").startswith("marker ")
     # Markers are an open set; the most frequent ones are told apart.
-    rows = counts.where(~marker).collect() + counts.where(marker).orderBy(F.desc("n"), "left", "right").limit(MARKERS).collect()
+    named = (
+        counts.where(marker).groupBy("right").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SEEN)
+        .orderBy(F.desc("all"), "right").limit(MARKERS).select("right", F.lit(True).alias("named"))
+    )
+    value = F.when(marker & F.col("named").isNull(), F.regexp_replace("right", " [^ ]*$", "")).otherwise(F.col("right"))
+    rows = counts.join(F.broadcast(named), "right", "left").groupBy("left", value.alias("right")).agg(F.sum("n").alias("n")).collect()
     return fit_roles({(r["left"], r["right"]): r["n"] for r in rows})
 
 
 def parse_transcript(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
-    """(role, text) of each turn, without markers and blank lines around the text."""
+    """(role, text) of each turn, without its speaker marker and blank lines around the text."""
     if not text or not text.strip():
         return []
     lines = text.split("\n")
@@ -143,17 +185,12 @@ def parse_transcript(text: str | None, model: RoleModel) -> list[tuple[str, str]
     for line, state in zip(lines, model.states(lines)):
         role, begins = STATES[state]
         if begins or not turns:
-            turns.append((role, [MARKER.sub("", line, count=1) if f"marker {_name(line)}" in model.values else line]))
+            turns.append((role, [model.spoken(line)]))
         else:
             turns[-1][1].append(line)
     return [(role, "\n".join(x).strip()) for role, x in turns]
 
 
-def _name(line: str) -> str:
-    found = MARKER.match(line)
-    return found["name"].lower() if found else ""
-
-
 def chat_turns(transcripts: DataFrame, text_col: str, model: RoleModel) -> DataFrame:
     """Add ``turns`` (role, text) and ``chat``, their canonical form, to each transcript.
 

@@ -52,6 +52,13 @@ def test_rules_name_what_is_wrong():
     assert failed_rule("She paid $5 for it, then left!") is None and failed_rule("Chapter 3") is None
 
 
+def test_long_lines_are_judged_like_short_ones():
+    assert failed_rule(" | ".join(f"Page {k}" for k in range(200))) == "navigation"
+    assert failed_rule("We use cookies to show you more of what you like on this site. " * 20) == "boilerplate"
+    story = words(4, 300)
+    assert failed_rule(f"{story} yes / no / perhaps") is failed_rule(f"{story} Click here, they said.") is None
+
+
 def test_failing_lines_go_and_the_rest_stays(spark):
     docs = documents(spark, [(None, f"Home | News | Sport\n{PROSE}\n\nAll rights reserved."), (4, PROSE), (4, PROSE)])
     rows = cleaned_texts(docs, "doc_id", "text").collect()

@@ -42,7 +42,7 @@ def test_roles_are_recovered_with_and_without_markers(spark, model):
 
 def test_states_are_the_likeliest_of_all(model):
     lines = ["[me] is it 3?", "", "It is.", "Note: more"]
-    shown = [sum(model.values.get(v, model.unknown[v.split(" ")[0]]) for v in x) for x in line_features(lines)]
+    shown = [sum(map(model.emission, x)) for x in line_features(lines)]
 
     def weight(path):
         steps = sum(model.following[a, b] for a, b in zip(path, path[1:]))
@@ -54,3 +54,17 @@ def test_states_are_the_likeliest_of_all(model):
 def test_without_training_rows_every_text_still_parses(spark):
     empty = train_roles(spark.createDataFrame([], "text string, roles array<string>, begins array<boolean>"))
     assert "".join(t for _, t in parse_transcript("User: hi", empty)) in ("hi", "User: hi")
+
+
+def test_words_that_only_look_like_markers_stay(model):
+    text = "User: is it 3 or 4?\n\nNote: keep this word, please, in a reply of full length."
+    assert [t for _, t in parse_transcript(text, model)][-1].endswith("Note: keep this word, please, in a reply of full length.")
+    assert model.spoken("Note: keep this") == "Note: keep this" and model.spoken("User: hi") == "hi"
+
+
+def test_speakers_of_many_names_are_known_by_the_form_of_their_markers(spark):
+    # Made-up chats in which each name speaks once, so that no name is learnt by itself.
+    rows = [(f"<ann{k}> is it {k}?\n[bob{k}] It is.\nNote: more", ["user", "assistant", "assistant"], [True, True, False]) for k in range(1500)]
+    model = train_roles(spark.createDataFrame(rows, "text string, roles array<string>, begins array<boolean>"))
+    turns = parse_transcript("<zoe> is it 7?\n[yan] It is.\nNote: more", model)
+    assert turns == [("user", "is it 7?"), ("assistant", "It is.\nNote: more")]
