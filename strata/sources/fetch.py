@@ -72,7 +72,7 @@ def _read_answer(uri: str, timeout: float, deadline: float) -> Answer:
         return getattr(answer, "status", None) or 200, _media_type(answer.headers), _text(b"".join(parts))
 
 
-def _fetch_one(uri: str, timeout: float) -> Answer:
+def fetch_uri(uri: str, timeout: float) -> Answer:
     """What a URI gives within ``timeout`` seconds, or three times None.
 
     A wait for a name or a slow answer can't be cut short from outside, so it
@@ -119,7 +119,7 @@ def fetch_landing_rows(requests: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
                 stamps, answers = [], []
                 for uri in b["uri"]:
                     stamps.append(datetime.datetime.now(datetime.UTC).replace(tzinfo=None, microsecond=0))
-                    answers.append(_fetch_one(uri or "", timeout))
+                    answers.append(fetch_uri(uri or "", timeout))
                 if not timed:
                     b["requested_at"] = pd.to_datetime(stamps)
                 b["http_status"] = pd.array([x[0] for x in answers], dtype="Int32")

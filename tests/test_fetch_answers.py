@@ -8,7 +8,7 @@ import urllib.request
 
 import pytest
 
-from strata.sources.fetch import _fetch_one
+from strata.sources.fetch import fetch_uri
 
 NOTHING = (None, None, None)
 
@@ -42,23 +42,23 @@ def answers(monkeypatch):
 
 def test_whole_answers(answers):
     answers(Answer(b' {"a": 1}\n'))
-    assert _fetch_one("http://made.up/1", 5) == (200, "application/json", ' {"a": 1}\n')
+    assert fetch_uri("http://made.up/1", 5) == (200, "application/json", ' {"a": 1}\n')
     answers(Answer(b"\xff", 200))
-    assert _fetch_one("https://made.up/1", 5) == (200, "application/json", None)
+    assert fetch_uri("https://made.up/1", 5) == (200, "application/json", None)
     answers(Answer(b"gone", 404, "text/HTML"))
-    assert _fetch_one("http://made.up/1", 5) == (404, "text/html", "gone")
+    assert fetch_uri("http://made.up/1", 5) == (404, "text/html", "gone")
 
 
 def test_answers_that_break_off(answers):
     for status in (200, 500):
         answers(Answer(b'{"a"', status, missing=10))
-        assert _fetch_one("http://made.up/1", 5) == NOTHING
+        assert fetch_uri("http://made.up/1", 5) == NOTHING
 
 
 def test_slow_answer_ends_at_the_deadline(answers):
     answers(Answer(b"x" * 1000, wait=0.2))
     start = time.monotonic()
-    assert _fetch_one("http://made.up/1", 0.5) == NOTHING
+    assert fetch_uri("http://made.up/1", 0.5) == NOTHING
     assert time.monotonic() - start < 2
 
 
@@ -81,4 +81,4 @@ def test_slow_answer_ends_at_the_deadline(answers):
     ],
 )
 def test_uris(uri, expected):
-    assert _fetch_one(uri, 5) == expected
+    assert fetch_uri(uri, 5) == expected
