@@ -70,15 +70,19 @@ def _strip_accents(col: Column) -> Column:
     return F.regexp_replace(F.translate(_split_hangul(col), src, dst), _MARKS, "")
 
 
-def accent_case_key(col: Column | str) -> Column:
-    """Key that ignores case and accents (trailing spaces still count)."""
+def accent_case_key(col: Column | str, collation: str | None = None) -> Column:
+    """Key that ignores case and accents (trailing spaces still count), or one that compares by a Spark collation."""
     c = F.col(col) if isinstance(col, str) else col
+    if collation is not None:
+        return F.collate(c, collation)
     return F.lower(_strip_accents(c))
 
 
-def group_key(col: Column | str) -> Column:
-    """Key that ignores case, accents and trailing spaces; NULL stays NULL."""
+def group_key(col: Column | str, collation: str | None = None) -> Column:
+    """Key that ignores case, accents and trailing spaces, or one that compares by a Spark collation; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
+    if collation is not None:
+        return F.collate(c, collation)
     return F.lower(_strip_accents(F.rtrim(c)))
 
 

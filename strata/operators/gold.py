@@ -5,7 +5,9 @@ trailing spaces, and each group is labelled by its smallest raw value in
 code-point order. Counting is done in two steps: a hash aggregate on the raw
 bytes (partial aggregation before the shuffle, a few rows out), then a
 regroup of those few rows by the folded key. The fold therefore runs on the
-distinct raw values, not on every row.
+distinct raw values, not on every row. Where a function takes ``collation``,
+the name of a Spark collation (``UTF8_BINARY``, ``UNICODE_CI``, ``de_CI_AI``)
+replaces this rule for grouping and for the order of names.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ def _join_sorted(pairs: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(pairs), lambda x: x.getField("v")), ", ")
 
 
-def dimension_counts(entities: DataFrame, col: str) -> DataFrame:
+def dimension_counts(entities: DataFrame, col: str, collation: str | None = None) -> DataFrame:
     """(label, _key, entity_count) per group of ``col``; NULL is its own group.
 
     ``_key`` is NULL for the NULL group; ``label`` is NULL there too.
     """
     raw = entities.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return raw.groupBy(group_key(F.col(col)).alias("_key")).agg(
+    return raw.groupBy(group_key(F.col(col), collation).alias("_key")).agg(
         F.min(col).alias("label"), F.sum("_n").alias("entity_count")
     )
 
@@ -47,7 +49,9 @@ def first_items(rows: DataFrame, group: str, order: list[str], max_items: int) -
     return first.groupBy(group).agg(_join_sorted(pairs).alias("items"))
 
 
-def dimension_members(entities: DataFrame, col: str, max_items: int | None = None) -> DataFrame:
+def dimension_members(
+    entities: DataFrame, col: str, max_items: int | None = None, collation: str | None = None
+) -> DataFrame:
     """Per group of ``col``: label, _key, entity_count and members.
 
     members joins every name of the group with ', ', ordered by the case- and
@@ -60,14 +64,14 @@ def dimension_members(entities: DataFrame, col: str, max_items: int | None = Non
     The members value itself is one string per group.
     """
     keyed = entities.select(
-        group_key(F.col(col)).alias("_key"),
+        group_key(F.col(col), collation).alias("_key"),
         F.col(col).alias("_raw"),
-        accent_case_key(F.col("name")).alias("_k"),
+        accent_case_key(F.col("name"), collation).alias("_k"),
         F.col("name").alias("_v"),
     )
     if max_items is not None:
         members = first_items(keyed, "_key", ["_k", "_v"], max_items).withColumnRenamed("_key", "_of")
-        counts = dimension_counts(entities, col)
+        counts = dimension_counts(entities, col, collation)
         return counts.join(members, F.col("_key").eqNullSafe(F.col("_of")), "left").select(
             "_key", "label", "entity_count", F.col("items").alias("members")
         )
@@ -90,9 +94,11 @@ def dimension_members(entities: DataFrame, col: str, max_items: int | None = Non
     return g.select("_key", "label", "entity_count", _join_sorted(F.col("_parts")).alias("members"))
 
 
-def by_category(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int | None = None) -> DataFrame:
+def by_category(
+    entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int | None = None, collation: str | None = None
+) -> DataFrame:
     """category, entity_count, members (the first ``max_items``, if given); NULL shown as 'Unknown'; largest first."""
-    g = dimension_members(entities, "category", max_items)
+    g = dimension_members(entities, "category", max_items, collation)
     return (
         g.select(
             F.coalesce("label", F.lit(spec.null_label)).alias("category"),
@@ -105,9 +111,11 @@ def by_category(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: i
     )
 
 
-def by_tier(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int | None = None) -> DataFrame:
+def by_tier(
+    entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int | None = None, collation: str | None = None
+) -> DataFrame:
     """tier, entity_count, members (the first ``max_items``, if given), tier_rank; ladder order, then label."""
-    g = dimension_members(entities, "tier", max_items)
+    g = dimension_members(entities, "tier", max_items, collation)
     label = F.coalesce("label", F.lit(spec.null_label))
     rank = ladder_rank(label, [*spec.ladder, spec.null_label])
     return (
@@ -123,29 +131,31 @@ def by_tier(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, max_items: int |
     )
 
 
-def distribution(entities: DataFrame, col: str, decimals: int = 2) -> DataFrame:
+def distribution(entities: DataFrame, col: str, decimals: int = 2, collation: str | None = None) -> DataFrame:
     """Non-NULL groups of ``col`` with count and percentage of all rows.
 
     The denominator counts every row, NULLs included, so percentages can sum
     to less than 100.
     """
     total = entities.select(F.count(F.lit(1))).scalar()
-    g = dimension_counts(entities, col).where(F.col("_key").isNotNull())
+    g = dimension_counts(entities, col, collation).where(F.col("_key").isNotNull())
     pct = round_ratio(F.col("entity_count"), total, decimals, factor=100)
     return g.select(
         F.col("label").alias(col), F.col("entity_count").alias("count"), pct.alias("percentage")
     )
 
 
-def category_distribution(entities: DataFrame) -> DataFrame:
+def category_distribution(entities: DataFrame, collation: str | None = None) -> DataFrame:
     """category, count, percentage (of all entities, 2 decimals); largest first."""
-    d = distribution(entities, "category")
+    d = distribution(entities, "category", collation=collation)
     return d.orderBy(F.desc("count"), "category")
 
 
-def tier_distribution(entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+def tier_distribution(
+    entities: DataFrame, spec: FeedSpec = DEFAULT_SPEC, collation: str | None = None
+) -> DataFrame:
     """tier, count, percentage, tier_rank (ladder only; others 0); ladder order."""
-    d = distribution(entities, "tier")
+    d = distribution(entities, "tier", collation=collation)
     return d.withColumn("tier_rank", ladder_rank(F.col("tier"), spec.ladder)).orderBy(
         "tier_rank", "tier"
     )

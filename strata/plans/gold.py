@@ -23,24 +23,28 @@ def _stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def gold_by_category(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
+def gold_by_category(
+    spark: SparkSession, root: str, max_items: int | None = None, collation: str | None = None
+) -> DataFrame:
     """Entities per category with their names, largest first."""
-    return gold.by_category(_entities(spark, root), max_items=max_items)
+    return gold.by_category(_entities(spark, root), max_items=max_items, collation=collation)
 
 
-def gold_by_tier(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
+def gold_by_tier(
+    spark: SparkSession, root: str, max_items: int | None = None, collation: str | None = None
+) -> DataFrame:
     """Entities per tier with their names, in ladder order."""
-    return gold.by_tier(_entities(spark, root), max_items=max_items)
+    return gold.by_tier(_entities(spark, root), max_items=max_items, collation=collation)
 
 
-def gold_category_distribution(spark: SparkSession, root: str) -> DataFrame:
+def gold_category_distribution(spark: SparkSession, root: str, collation: str | None = None) -> DataFrame:
     """Count and percentage of all entities per known category."""
-    return gold.category_distribution(_entities(spark, root))
+    return gold.category_distribution(_entities(spark, root), collation=collation)
 
 
-def gold_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+def gold_tier_distribution(spark: SparkSession, root: str, collation: str | None = None) -> DataFrame:
     """Count and percentage of all entities per known tier, ladder order."""
-    return gold.tier_distribution(_entities(spark, root))
+    return gold.tier_distribution(_entities(spark, root), collation=collation)
 
 
 def gold_category_share(spark: SparkSession, root: str) -> DataFrame:
