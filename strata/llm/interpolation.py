@@ -8,18 +8,20 @@ the counts in turn. Each training token is the context of one other, the end
 of a text being that of its first word, so a context occurs as often as its
 word does.
 
-Words and their contexts travel from the documents to the counts in compact
-blocks: one for each slice of documents and each part of the words. Words that
-make up more than a 4096th of a task's text are parted by context too, so no
-part holds all of a frequent word. The joined blocks of a slice then meet again
-to take the counts of their contexts from those of its words. They are written
-once and read for the totals, for the held-out counts and for the scores.
+Documents are counted in slices. A slice names each of its words and pairs once
+to the part of the counts that holds it, in ascending lists of hashes, so even
+the most frequent word comes to its part only once for each slice. The slice's
+text travels along as places in its list of words, a piece with each part, and
+meets the counts again by slice. The counts of each token are written once and
+read for the held-out counts and for the scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,97 +31,57 @@ from xxhash import xxh3_64_intdigest
 
 from strata.llm.labelled import held_out
 from strata.llm.numbering import shuffle_partitions
-from strata.llm.words import WordTable, folded_words, hashes, mixed, slices
+from strata.llm.words import folded_words, mixed, slices
 from strata.session import cut_lineage
 from strata.sources.tables import read_table
 
-# The end of a text as a token, and the context of its first word.
-END = np.uint64(0x9E3779B97F4A7C15)
-FREQUENT = 4096
-SLICE = 256
+# The end of a text as a token, and the context of its first word. No word holds white space.
+END = b"\n"
+# Bytes of text in a slice of documents, and for each part of the counts. Longer slices repeat
+# more of their pairs and so send less; a task holds one slice or one part at a time.
+SLICE_BYTES = 16_000_000
+PART_BYTES = 8_000_000
 BUCKETS = 50
 STEPS = 60
-
-BLOCKS = (
-    "part int, slice long, ids array<string>, training binary, totals array<long>,"
-    " docs binary, contexts binary, times binary, words binary, runs binary"
-)
-JOINED = (
-    "slice long, ids array<string>, training binary, totals array<long>, docs binary, contexts binary,"
-    " times binary, pairs binary, counts binary, runs binary, new_words long"
-)
-COUNTED = f"{JOINED}, words binary"
+# The lowest bit of a pair's hash makes room for a mark on tokens of training texts.
+TRAINING = np.uint64(1)
+
+ABOUT = "ids array<string>, training binary, totals array<long>"
+# The counts of words and pairs are those of the slice's training texts at first, then those of all slices.
+BLOCKS = f"part int, slice long, {ABOUT}, places binary, words binary, word_counts binary, pairs binary, pair_counts binary"
+COUNTED = f"part int, slice long, {ABOUT}, places binary, words binary, word_counts binary, pair_counts binary, new_words long"
+JOINED = f"{ABOUT}, pairs binary, counts binary, tokens long, new_words long"
 SCORED = "id string, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers byte by byte, the lowest bytes first, so that small ones compress to little."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers byte by byte, the lowest bytes first, compressed."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return pa.compress(bytes([width]) + planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    raw = np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), np.uint8)
+    planes = raw[1:].reshape(raw[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<i8").ravel()
 
 
-def _table() -> WordTable:
-    """Word hashes; a short memory leaves room for the blocks."""
-    return WordTable(xxh3_64_intdigest, 100_000)
+def _pack_hashes(ascending: np.ndarray) -> bytes:
+    return _pack(np.diff(ascending, prepend=np.uint64(0)))
 
 
-def text_tokens(text: str | None, table) -> np.ndarray:
-    """Hashes of a text's words with A-Z lower-cased, and of its end."""
-    return np.append(hashes(folded_words(text), table), END)
+def _unpack_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data).view(np.uint64))
 
 
-def _rows(batches: Iterator[pa.RecordBatch], names: str) -> Iterator[dict]:
+def _rows(batches: Iterator[pa.RecordBatch], schema: str) -> Iterator[dict]:
+    names = [x.split()[0] for x in schema.split(",")]
     for batch in batches:
         for start in range(0, batch.num_rows, 64):
-            yield from batch.slice(start, 64).select(names.split()).to_pylist()
-
-
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with at least one in FREQUENT tokens of some slice of a task, at most FREQUENT for each slice."""
-    table = _table()
-    for batch in slices(batches, "text", 4 * SLICE):
-        tokens = np.concatenate([text_tokens(t, table) for t in batch.column("text").to_pylist()])
-        words, counts = np.unique(tokens, return_counts=True)
-        often = counts * FREQUENT >= len(tokens)
-        yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(counts[often])], names=["word", "n"])
-
-
-def _blocks(parts: int, frequent: np.ndarray):
-    """Blocks of (document, context, word) with how often each occurs, by part and word."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table()
-        for batch in slices(batches, "text", SLICE):
-            texts = [text_tokens(t, table) for t in batch.column("text").to_pylist()]
-            totals = np.array([len(t) for t in texts])
-            words = np.concatenate(texts)
-            contexts = np.concatenate([np.append(END, t[:-1]) for t in texts])
-            docs = np.repeat(np.arange(len(texts), dtype=np.uint64), totals)
-            with np.errstate(over="ignore"):
-                pair = mixed(words + mixed(contexts))
-                _, first, times = np.unique(mixed(pair + docs), return_index=True, return_counts=True)
-            words, contexts, docs, pair = words[first], contexts[first], docs[first].astype(np.uint8), pair[first]
-            spread = np.isin(words, frequent)
-            part = (np.where(spread, pair, mixed(words)) % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((words, part))
-            words, contexts, docs, times, part = (x[order] for x in (words, contexts, docs, times, part))
-            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            name = batch.column("row")[0].as_py()
-            training = np.array(batch.column("training").to_pylist(), np.uint8).tobytes()
-            rows = []
-            for low, high in zip(starts, np.append(starts[1:], len(part))):
-                new = np.flatnonzero(np.append(True, words[low + 1 : high] != words[low : high - 1]))
-                about = (batch.column("id").to_pylist(), training, totals.tolist()) if low == 0 else (None, training, None)
-                rows.append((
-                    int(part[low]), name, *about, docs[low:high].tobytes(), contexts[low:high].tobytes(), _pack(times[low:high]),
-                    words[low:high][new].tobytes(), _pack(np.diff(np.append(new, high - low))),
-                ))
-            yield _batch(rows, BLOCKS)
-
-    return run
+            yield from batch.slice(start, 64).select(names).to_pylist()
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -132,114 +94,132 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], names=[n for n, _ in fields])
 
 
-def _joined(frequent: np.ndarray):
-    """Put the training counts of pairs and words beside each block of a part."""
-
-    def join(rows: list[dict]) -> pa.RecordBatch:
-        runs = [_unpack(r["runs"]) for r in rows]
-        words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
-        lengths = np.concatenate(runs)
-        each = np.repeat(words, lengths)
-        contexts = np.concatenate([np.frombuffer(r["contexts"], np.uint64) for r in rows])
-        seen = np.concatenate([
-            _unpack(r["times"]) * np.frombuffer(r["training"], np.uint8)[np.frombuffer(r["docs"], np.uint8)] for r in rows
-        ])
-        with np.errstate(over="ignore"):
-            each += mixed(contexts)
-            _, pair = np.unique(mixed(each), return_inverse=True)
-        del each, contexts
-        pairs = np.bincount(pair, seen).astype(np.int64)[pair]
-        known, word = np.unique(words, return_inverse=True)
-        counts = np.bincount(np.repeat(word, lengths), seen, len(known)).astype(np.int64)
-        # A frequent word has its count in many parts; its place in the list stands for it until they are summed.
-        place = np.searchsorted(frequent, known)
-        spread = np.isin(known, frequent)
-        new_words = int(np.count_nonzero(counts[~spread]))
-        counts[spread] = -1 - place[spread]
-        out, at, first = [], 0, 0
-        for r, run in zip(rows, runs):
-            size = int(run.sum())
-            out.append((
-                r["slice"], r["ids"], r["training"], r["totals"], r["docs"], r["contexts"], r["times"],
-                _pack(pairs[at : at + size]), _pack(counts[word[first : first + len(run)]]), r["runs"], new_words, r["words"],
-            ))
-            at, first, new_words = at + size, first + len(run), 0
-        return _batch(out, COUNTED)
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        for row in _rows(batches, "part slice ids training totals docs contexts times words runs"):
-            if rows and row["part"] != rows[0]["part"]:
-                yield join(rows)
-                rows = []
-            rows.append(row)
-        if rows:
-            yield join(rows)
 
-    return run
+class Places(dict):
+    """Numbers words 0, 1, 2, ... as they are first asked for."""
 
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        return place
 
-def _with_context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the count of each context in its place; every context is a word of the same slice."""
 
-    def join(rows: list[dict]) -> pa.RecordBatch:
-        known, first = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_index=True)
-        counts = np.concatenate([_unpack(r["counts"]) for r in rows])[first]
-        for r in rows:
-            r["contexts"] = _pack(counts[np.searchsorted(known, np.frombuffer(r["contexts"], np.uint64))])
-            del r["words"]
-        return _batch([tuple(r.values()) for r in rows], JOINED)
+def _pairs(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of each token with the one before it, from the hashes of the words and each token's place there.
 
-    rows: list[dict] = []
-    for row in _rows(batches, " ".join(x.split()[0] for x in COUNTED.split(","))):
-        if rows and row["slice"] != rows[0]["slice"]:
-            yield join(rows)
-            rows = []
-        rows.append(row)
-    if rows:
-        yield join(rows)
+    Every text closes with an end, so the token before a text's first word is one too.
+    """
+    with np.errstate(over="ignore"):
+        return mixed(words[places] + mixed(words)[np.roll(places, 1)]) & ~TRAINING
 
 
-@dataclass
-class Block:
-    """A joined block as arrays with one entry for each distinct pair of a document.
+def _document_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for batch in slices(batches, "text", 64):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
-    ``contexts`` and ``counts`` say how often the context and the word occur in
-    training; a frequent one has -1 less its place in the list instead.
-    """
 
-    docs: np.ndarray
-    contexts: np.ndarray
-    times: np.ndarray
-    pairs: np.ndarray
-    counts: np.ndarray
-    training: np.ndarray
+def _blocks(parts: int):
+    """Each slice's distinct words and pairs with how often training texts hold them, and its text as numbers, by part."""
+    bounds = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
 
-    @classmethod
-    def read(cls, row: dict) -> Block:
-        docs = np.frombuffer(row["docs"], np.uint8)
-        return cls(
-            docs, _unpack(row["contexts"]), _unpack(row["times"]), _unpack(row["pairs"]),
-            np.repeat(_unpack(row["counts"]), _unpack(row["runs"])), np.frombuffer(row["training"], np.uint8)[docs] == 1,
+    def cuts(ascending: np.ndarray) -> list[slice]:
+        edges = [0, *np.searchsorted(ascending, bounds).tolist(), len(ascending)]
+        return list(map(slice, edges, edges[1:]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _document_slices(batches):
+            found, texts = Places(), []
+            for batch in held:
+                for text in batch.column("text").to_pylist():
+                    tokens = [*folded_words(text), END]
+                    texts.append(np.fromiter(map(found.__getitem__, tokens), np.int32, len(tokens)))
+            totals = [len(t) for t in texts]
+            words, place = np.unique(np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)), return_inverse=True)
+            places = place[np.concatenate(texts)]
+            del found, texts
+            training = np.concatenate([b.column("training").to_numpy(zero_copy_only=False) for b in held]).astype(np.bool_)
+            own = np.repeat(training, totals)
+            word_counts = np.bincount(places[own], minlength=len(words))
+            tokens = _pairs(words, places) | own
+            tokens.sort()
+            starts = _starts(tokens & ~TRAINING)
+            pairs, pair_counts = tokens[starts] & ~TRAINING, np.add.reduceat(tokens & TRAINING, starts)
+            del tokens
+            about = [i for b in held for i in b.column("id").to_pylist()], training.tobytes(), totals
+            name = held[0].column("row")[0].as_py()
+            rows = []
+            for part, (word, pair) in enumerate(zip(cuts(words), cuts(pairs))):
+                rows.append((
+                    part, name, *(about if part == 0 else (None, None, None)),
+                    _pack(places[len(places) * part // parts : len(places) * (part + 1) // parts]),
+                    _pack_hashes(words[word]), _pack(word_counts[word]), _pack_hashes(pairs[pair]), _pack(pair_counts[pair]),
+                ))
+            yield _batch(rows, BLOCKS)
+
+    return run
+
+
+def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """The sum over all lists for each hash of each list, and how many distinct hashes have one above zero."""
+    known = np.sort(np.concatenate(hashes))
+    known = known[_starts(known)]
+    places = [np.searchsorted(known, h) for h in hashes]
+    sums = np.zeros(len(known), np.int64)
+    for at, n in zip(places, counts):
+        sums[at] += n
+    return [sums[at] for at in places], int(np.count_nonzero(sums))
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the training counts of all slices in place of each slice's own."""
+    for _, group in groupby(_rows(batches, BLOCKS), itemgetter("part")):
+        rows = list(group)
+        words, new_words = _summed([_unpack_hashes(r["words"]) for r in rows], [_unpack(r["word_counts"]) for r in rows])
+        pairs, _ = _summed([_unpack_hashes(r.pop("pairs")) for r in rows], [_unpack(r["pair_counts"]) for r in rows])
+        for row, word, pair in zip(rows, words, pairs):
+            row |= {"word_counts": _pack(word), "pair_counts": _pack(pair)}
+            yield _batch([(*row.values(), new_words)], COUNTED)
+            new_words = 0
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each token of a slice the counts of its pair and its word."""
+    for _, group in groupby(_rows(batches, COUNTED), itemgetter("slice")):
+        rows = list(group)
+        words = np.concatenate([_unpack_hashes(r["words"]) for r in rows])
+        places, word_counts, pair_counts = (
+            np.concatenate([_unpack(r[x]) for r in rows]) for x in ("places", "word_counts", "pair_counts")
         )
+        _, pair = np.unique(_pairs(words, places), return_inverse=True)
+        ids, training, totals = (rows[0][x] for x in ("ids", "training", "totals"))
+        tokens = int(np.dot(np.frombuffer(training, np.uint8).astype(np.int64), totals))
+        yield _batch([(
+            ids, training, totals, _pack(pair_counts[pair]), _pack(word_counts[places]), tokens, sum(r["new_words"] for r in rows),
+        )], JOINED)
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Training tokens (0), words seen in training (1) and counts of frequent words (-1 less their place)."""
-    frequent, tokens, words = {}, 0, 0
-    for row in _rows(batches, "docs contexts times pairs counts runs training new_words"):
-        block, words = Block.read(row), words + row["new_words"]
-        seen = np.where(block.training, block.times, 0)
-        tokens += int(seen.sum())
-        spread = block.counts < 0
-        for place, n in zip(*_summed(block.counts[spread], seen[spread])):
-            frequent[place] = frequent.get(place, 0) + n
-    yield _batch([(0, tokens), (1, words), *frequent.items()], "key long, n long")
+@dataclass
+class Slice:
+    """The tokens of a slice: how often training texts hold each one's context, its pair and its word."""
 
+    contexts: np.ndarray
+    pairs: np.ndarray
+    counts: np.ndarray
 
-def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[list, list]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found.tolist(), np.bincount(at, weights, len(found)).astype(np.int64).tolist()
+    @classmethod
+    def read(cls, row: dict) -> Slice:
+        counts = _unpack(row["counts"])
+        return cls(np.roll(counts, 1), _unpack(row["pairs"]), counts)
 
 
 def _rounded(counts: np.ndarray) -> np.ndarray:
@@ -252,47 +232,19 @@ def _restored(codes: np.ndarray) -> np.ndarray:
     return np.where(codes < 8, codes, 2.0 ** ((codes - 8) / 8 + 3))
 
 
-@dataclass
-class Model:
-    """Totals of the training texts and the weights of the three estimates for each bucket of contexts."""
-
-    frequent: np.ndarray
-    tokens: int
-    words: int
-    weights: np.ndarray | None = None
-
-    def totals(self, counts: np.ndarray) -> np.ndarray:
-        """Counts with those of frequent words in place of their numbers in the list."""
-        if not len(self.frequent):
-            return counts
-        return np.where(counts < 0, self.frequent[np.clip(-1 - counts, 0, None)], counts)
-
-    def buckets(self, contexts: np.ndarray) -> np.ndarray:
-        """0 for contexts never seen in training, then one bucket for each power of two."""
-        return np.where(contexts > 0, 1 + np.log2(np.maximum(contexts, 1)).astype(np.int64), 0)
+def _buckets(contexts: np.ndarray) -> np.ndarray:
+    """0 for contexts never seen in training, then one bucket for each power of two."""
+    return np.where(contexts > 0, 1 + np.log2(np.maximum(contexts, 1)).astype(np.int64), 0)
 
-    def log_probabilities(self, block: Block) -> np.ndarray:
-        context = self.totals(block.contexts)
-        weights = self.weights[self.buckets(context)]
-        estimates = (block.pairs / np.maximum(context, 1), self.totals(block.counts) / max(self.tokens, 1), 1 / (self.words + 1))
-        return np.log10(sum(weights[:, k] * x for k, x in enumerate(estimates)))
 
-
-def _left_out(model: Model):
+def _left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many training tokens share a bucket and the rounded counts that are left without them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, int] = {}
-        for row in _rows(batches, "docs contexts times pairs counts runs training"):
-            block = Block.read(row)
-            own = block.training
-            bucket = model.buckets(model.totals(block.contexts[own]))
-            pair, word = _rounded(block.pairs[own] - 1), _rounded(model.totals(block.counts[own]) - 1)
-            for cell, n in zip(*_summed((bucket * 1024 + pair) * 1024 + word, block.times[own])):
-                found[cell] = found.get(cell, 0) + n
-        yield _batch(list(found.items()), "cell long, n long")
-
-    return run
+    for row in _rows(batches, "training, totals, pairs, counts"):
+        tokens, own = Slice.read(row), np.repeat(np.frombuffer(row["training"], np.bool_), row["totals"])
+        pair, word = _rounded(tokens.pairs[own] - 1), _rounded(tokens.counts[own] - 1)
+        cells = np.sort((_buckets(tokens.contexts[own]) * 1024 + pair) * 1024 + word)
+        starts = _starts(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(cells[starts]), pa.array(np.diff(starts, append=len(cells)))], names=["cell", "n"])
 
 
 def mixture_weights(cells: np.ndarray, times: np.ndarray, tokens: int, words: int) -> np.ndarray:
@@ -312,42 +264,34 @@ def mixture_weights(cells: np.ndarray, times: np.ndarray, tokens: int, words: in
     return weights
 
 
-def _scores(model: Model):
-    """Sums for each document of a block: known tokens, base score and model score."""
+@dataclass
+class Model:
+    """Totals of the training texts and the weights of the three estimates for each bucket of contexts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in _rows([batch], "slice ids totals docs contexts times pairs counts runs training"):
-                block = Block.read(row)
-                counts = model.totals(block.counts)
-                base = np.log10((counts + 1) / (model.tokens + model.words + 1))
-                size = len(row["training"])
-                sums = [np.bincount(block.docs, block.times * x, size) for x in (counts > 0, base, model.log_probabilities(block))]
-                out.append((row["slice"], row["ids"], row["training"], row["totals"], np.stack(sums).astype("<f8").tobytes()))
-            yield _batch(out, "slice long, ids array<string>, training binary, totals array<long>, sums binary")
+    tokens: int
+    words: int
+    weights: np.ndarray
 
-    return run
+    def log_probabilities(self, tokens: Slice) -> np.ndarray:
+        bucket = _buckets(tokens.contexts)
+        pair, word, uniform = (self.weights[:, k][bucket] for k in range(3))
+        return np.log10(
+            pair * (tokens.pairs / np.maximum(tokens.contexts, 1)) + word * (tokens.counts / max(self.tokens, 1)) + uniform / (self.words + 1)
+        )
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document from the sums of its slice's blocks."""
+def _scores(model: Model):
+    """One row for each document: its tokens, those known, base score and model score."""
 
-    def done(ids: list, training: bytes, totals: list, sums: np.ndarray) -> pa.RecordBatch:
-        known, base, score = sums.tolist()
-        return _batch(list(zip(ids, map(bool, training), totals, map(round, known), base, score)), SCORED)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches, ABOUT + ", pairs, counts"):
+            tokens, totals = Slice.read(row), np.array(row["totals"])
+            base = np.log10((tokens.counts + 1) / (model.tokens + model.words + 1))
+            each = (tokens.counts > 0).astype(np.int64), base, model.log_probabilities(tokens)
+            sums = [np.add.reduceat(x, np.cumsum(totals) - totals).tolist() for x in each]
+            yield _batch(list(zip(row["ids"], map(bool, row["training"]), row["totals"], *sums)), SCORED)
 
-    name = ids = training = totals = sums = None
-    for row in _rows(batches, "slice ids training totals sums"):
-        here = np.frombuffer(row["sums"], "<f8").reshape(3, -1)
-        if row["slice"] != name:
-            if name is not None:
-                yield done(ids, training, totals, sums)
-            name, ids, training, totals, sums = row["slice"], None, row["training"], None, np.zeros_like(here)
-        sums = sums + here
-        ids, totals = row["ids"] or ids, row["totals"] or totals
-    if name is not None:
-        yield done(ids, training, totals, sums)
+    return run
 
 
 def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
@@ -362,33 +306,22 @@ def text_scores(docs: DataFrame, id_col: str, text_col: str, training: Column) -
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"),
         F.monotonically_increasing_id().alias("row"),
     )
-    often = rows.select("text").mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = often.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    parts = 4 * shuffle_partitions(docs)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(shuffle_partitions(docs), size // PART_BYTES + 1)
     joined = cut_lineage(
-        rows.select("id", "text", "training", "row").mapInArrow(_blocks(parts, frequent), BLOCKS)
+        rows.mapInArrow(_blocks(parts), BLOCKS)
         .repartition(parts, "part").sortWithinPartitions("part")
-        .mapInArrow(_joined(frequent), COUNTED)
-        .repartition("slice").sortWithinPartitions("slice")
-        .mapInArrow(_with_context_counts, JOINED),
-        "counted-blocks",
-        compression="zstd",
-    )
-    # At most one row for each frequent word, and two more.
-    totals = {r["key"]: r["n"] for r in joined.mapInArrow(_totals, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()}
-    common = np.array([totals.get(-1 - k, 0) for k in range(len(frequent))], np.int64)
-    model = Model(common, totals.get(0, 0), totals.get(1, 0) + int(np.count_nonzero(common)))
-    cells = joined.mapInArrow(_left_out(model), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    model.weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), model.tokens, model.words)
-    sums = (
-        joined.mapInArrow(_scores(model), "slice long, ids array<string>, training binary, totals array<long>, sums binary")
-        .repartition("slice").sortWithinPartitions("slice")
-        .mapInArrow(_gathered, SCORED)
+        .mapInArrow(_counted, COUNTED)
+        .repartition(parts, "slice").sortWithinPartitions("slice", "part")
+        .mapInArrow(_joined, JOINED),
+        "counted-tokens",
     )
+    tokens, words = (n or 0 for n in joined.agg(F.sum("tokens"), F.sum("new_words")).first())
+    cells = joined.mapInArrow(_left_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    model = Model(tokens, words, mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), tokens, words))
     # The ids travel with the counts: a second read of the texts may number its rows differently.
-    return sums.select(
-        F.col("id").cast(docs.select(id_col).schema[0].dataType).alias(id_col), "training", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    return joined.mapInArrow(_scores(model), SCORED).select(
+        F.col("id").cast(docs.select(id_col).schema[0].dataType).alias(id_col), "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

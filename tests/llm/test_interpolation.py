@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import interpolation
@@ -83,3 +84,18 @@ def test_scores_stay_with_their_texts_when_files_are_split_anew(spark):
         assert {r["doc_id"]: r["n_tokens"] for r in rows.collect()} == {k: k + 1 for k in texts}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_counting_writes_less_than_twice_the_text():
+    # Made-up words, of which a few are very frequent.
+    drawn = np.random.default_rng(1).zipf(1.3, (2000, 300)) % 50_000
+    texts = pa.array([" ".join(f"{n:05}" for n in row) for row in drawn.tolist()])
+    rows = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays(
+        [rows.cast(pa.string()), texts, pa.array([n % 7 != 2 for n in range(len(texts))]), rows], names=["id", "text", "training", "row"]
+    )
+    blocks = list(interpolation._blocks(8)(iter([batch])))
+    counted = list(interpolation._counted(iter(blocks)))
+    joined = list(interpolation._joined(iter(counted)))
+    assert sum(r["tokens"] for b in joined for r in b.to_pylist()) == 301 * sum(n % 7 != 2 for n in range(len(texts)))
+    assert sum(b.nbytes for b in blocks + counted + joined) < 2 * texts.nbytes
